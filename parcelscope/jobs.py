@@ -378,3 +378,8 @@ def run_delivery_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     for name in DIAGNOSIS_OUTPUTS:
         published[name] = store.publish(name, results[name])
     return row_counts(published, "output_name")
+
+
+def review_score_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do badly reviewed orders take longer and get cancelled more? The review-score mart, unpublished."""
+    return marts.review_score_mart(_fact(spark, source_dir))
