@@ -383,3 +383,54 @@ def run_delivery_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_score_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Do badly reviewed orders take longer and get cancelled more? The review-score mart, unpublished."""
     return marts.review_score_mart(_fact(spark, source_dir))
+
+
+# --- models and streaming --------------------------------------------------------------
+
+
+def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from parcelscope.plans import models
+
+    return models.late_delivery_model(Sources(spark, source_dir))
+
+
+def low_review_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from parcelscope.plans import models
+
+    return models.low_review_model(Sources(spark, source_dir))
+
+
+def hub_location_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from parcelscope.plans import models
+
+    return models.hub_location_clusters(_lines(spark, source_dir))
+
+
+def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    from parcelscope.plans import incremental
+
+    return incremental.incremental_fact_refresh(spark, source_dir)
+
+
+def streaming_fact_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    from parcelscope.streaming import fact
+
+    return fact.streaming_fact_order(spark, source_dir)
+
+
+def streaming_monthly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from parcelscope.streaming import counters
+
+    return counters.streaming_monthly_order_counts(spark, source_dir)
+
+
+def streaming_late_delivery_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from parcelscope.streaming import counters
+
+    return counters.streaming_late_delivery_alerts(spark, source_dir)
+
+
+def delay_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    from parcelscope.streaming import anomalies
+
+    return anomalies.delay_anomaly_detection(spark, source_dir)
