@@ -3,15 +3,14 @@
 Each table is read with its declared schema. A row is quarantined when a key
 column is null or blank (and, for orders, when the purchase time does not
 parse); everything else loads, repeated rows included, with time text parsed
-to ``timestamp_ntz`` (bad text becomes null and is counted). Loaded-row counts
-are taken with ``DataFrame.observe`` during the writes, so the loaded tables
-are not aggregated separately; quarantine counts come from the (small)
-quarantine table itself.
+to ``timestamp_ntz`` (bad text becomes null and is counted). Per table, one
+aggregation pass counts loaded rows and bad time cells, one write publishes the
+typed rows, and quarantine counts come from the (small) quarantine table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,15 +82,13 @@ def ingest_tables(sources: Sources, store: TableStore, tables=TABLES) -> list[tu
     bad_parts = []
     for table in tables:
         tagged = tag_rows(sources.table(table), table)
-        loaded_obs = Observation(f"loaded_{table}")
-        loaded = loaded_rows(tagged, table).observe(
-            loaded_obs,
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum("_bad_times"), F.lit(0)).cast("long").alias("bad"),
-        )
-        store.publish(f"ingested_{table}", loaded.drop("_reason", "_bad_times"))
+        ok = F.col("_reason").isNull()
+        got = tagged.agg(
+            F.count_if(ok).alias("rows"),
+            F.coalesce(F.sum(F.when(ok, F.col("_bad_times"))), F.lit(0)).cast("long").alias("bad"),
+        ).first()
+        store.publish(f"ingested_{table}", loaded_rows(tagged, table).drop("_reason", "_bad_times"))
         bad_parts.append(quarantined_rows(tagged, table))
-        got = loaded_obs.get
         stats.append([table, int(got["rows"]), int(got["bad"])])
     quarantine = bad_parts[0]
     for part in bad_parts[1:]:
