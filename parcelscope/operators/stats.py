@@ -23,21 +23,19 @@ KERNEL_REACH = 39.0
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    groups: Sequence[str],
-    probs: Sequence[float],
-    keys: Sequence[str],
-) -> DataFrame:
-    """Linear-interpolation quantiles per group: position ``(n-1)p`` of the sorted non-null values.
+def place_values(df: DataFrame, value: str, groups: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Non-null values in one global order by (groups, value, keys), checkpointed, with ``_pos``.
 
-    Returns ``groups..., p, q`` for every group with at least one value. ``keys``
-    make rows unique (they only order ties, which have equal values).
+    Later passes (quantile picks, whiskers, counts) read this materialised frame,
+    so the input is not recomputed.
     """
     rows = df.where(F.col(value).isNotNull()).select(*groups, value, *keys)
     order = [F.col(g) for g in groups] + [F.col(value)] + [F.col(k) for k in keys]
-    placed = global_positions(rows, order).drop(TOTAL)
+    return global_positions(rows, order).drop(TOTAL)
+
+
+def quantiles_of_placed(placed: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Linear-interpolation quantiles per group from a :func:`place_values` frame."""
     spans = placed.groupBy(*groups).agg(
         (F.min(POSITION) - 1).alias("_start"), F.count(F.lit(1)).alias("_n")
     )
@@ -69,6 +67,21 @@ def exact_quantiles(
     )
 
 
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    groups: Sequence[str],
+    probs: Sequence[float],
+    keys: Sequence[str],
+) -> DataFrame:
+    """Linear-interpolation quantiles per group: position ``(n-1)p`` of the sorted non-null values.
+
+    Returns ``groups..., p, q`` for every group with at least one value. ``keys``
+    make rows unique (they only order ties, which have equal values).
+    """
+    return quantiles_of_placed(place_values(df, value, groups, keys), value, groups, probs)
+
+
 def quantile_columns(quantiles: DataFrame, groups: Sequence[str], names: dict[float, str]) -> DataFrame:
     """Pivot ``exact_quantiles`` output to one column per probability."""
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(n) for p, n in names.items()]
@@ -84,8 +97,9 @@ def box_stats(df: DataFrame, value: str, groups: Sequence[str], keys: Sequence[s
     whiskers are exactly those outside the fences, so one pass gives both.
     ``groups`` must not be empty (use a constant label column for one group).
     """
+    placed = place_values(df, value, groups, keys)
     quart = quantile_columns(
-        exact_quantiles(df, value, groups, [0.25, 0.5, 0.75], keys),
+        quantiles_of_placed(placed, value, groups, [0.25, 0.5, 0.75]),
         groups,
         {0.25: "q1", 0.5: "median", 0.75: "q3"},
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
@@ -93,8 +107,7 @@ def box_stats(df: DataFrame, value: str, groups: Sequence[str], keys: Sequence[s
         "_hi_fence", F.col("q3") + 1.5 * F.col("iqr")
     )
     v = F.col(value)
-    rows = df.where(v.isNotNull()).select(*groups, value)
-    out = rows.join(fenced, on=list(groups), how="inner").groupBy(*groups).agg(
+    out = placed.select(*groups, value).join(fenced, on=list(groups), how="inner").groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),

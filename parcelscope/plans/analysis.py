@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions import elapsed_days, is_flag, line_value, money
 from parcelscope.operators.geo import attach_point, with_distance, zip_centroids
-from parcelscope.operators.relational import pick_first
 from parcelscope.plans.marts import review_rollup
 from parcelscope.sources import TIME_COLUMNS, Sources, with_parsed_times
 
@@ -93,13 +92,15 @@ def joined_lines(sources: Sources, orders: DataFrame | None = None) -> DataFrame
     )
     sellers = sources.sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
     reviews = review_rollup(sources.reviews.select("order_id", "review_score"), "mean")
+    # Order grain first (buyer, mean review), then expand to items on order_id;
+    # products meet their (tiny) translation before they meet the items.
+    categorised = products.join(translation, "product_category_name")
     df = (
-        orders.join(items, "order_id")
-        .join(products, "product_id")
-        .join(translation, "product_category_name")
-        .join(customers, "customer_id")
-        .join(sellers, "seller_id")
+        orders.join(customers, "customer_id")
         .join(reviews, "order_id", "left")
+        .join(items, "order_id")
+        .join(categorised, "product_id")
+        .join(sellers, "seller_id")
     )
     estimate = "order_estimated_delivery_date"
     arrived = "order_delivered_customer_date"
@@ -154,26 +155,36 @@ def deliver_bin(deliver: Column, edges: tuple[int, ...] = DELIVER_EDGES) -> Colu
     return expr
 
 
+FIRST_LINE_FIELDS = ["customer_state", "review_score", "delay", "deliver", "transit", "preprocessing"]
+
+
 def order_view(lines: DataFrame) -> DataFrame:
     """One row per analysed order: first line's attributes, main category, value, bin and late flag.
 
-    Every step is an aggregation by order (struct minimum for "first line" and
-    "main category"), so no order's rows are gathered by a window.
+    One shuffle: the lines are hash-partitioned by ``order_id`` once, and both
+    aggregation levels (per order and category, then per order) are satisfied by
+    that partitioning. "First line" and "main category" are struct minimums, so
+    no order's rows are gathered by a window.
     """
-    first = pick_first(
-        lines,
-        ["order_id"],
-        [("order_item_id", True)],
-        ["customer_state", "review_score", "delay", "deliver", "transit", "preprocessing"],
+    first_line = F.struct(F.col("order_item_id"), *[F.col(c) for c in FIRST_LINE_FIELDS])
+    per_category = (
+        lines.repartition("order_id")
+        .groupBy("order_id", "category")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(money("value")).alias("_v"),
+            F.min(first_line).alias("_first"),
+        )
+    )
+    main = F.struct((-F.col("_n")).alias("n"), (-F.col("_v")).alias("v"), F.col("category"))
+    per_order = per_category.groupBy("order_id").agg(
+        F.min("_first").alias("_first"),
+        F.min(main).getField("category").alias("main_category"),
+        F.sum("_v").cast("double").alias("order_value"),
     )
-    per_category = lines.groupBy("order_id", "category").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(money("value")).alias("_v")
+    view = per_order.select(
+        "order_id", *[F.col(f"_first.{c}").alias(c) for c in FIRST_LINE_FIELDS], "main_category", "order_value"
     )
-    main = pick_first(
-        per_category, ["order_id"], [("_n", False), ("_v", False), ("category", True)], ["category"]
-    ).withColumnRenamed("category", "main_category")
-    totals = lines.groupBy("order_id").agg(F.sum(money("value")).cast("double").alias("order_value"))
-    view = first.join(main, "order_id").join(totals, "order_id")
     return view.withColumns(
         {"deliver_bin": deliver_bin(F.col("deliver")), "is_late": is_flag(F.col("delay") > 0)}
     ).select(*ORDER_VIEW_COLUMNS)

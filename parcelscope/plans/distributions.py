@@ -17,6 +17,8 @@ from parcelscope.operators.stats import (
     box_stats,
     exact_quantiles,
     gaussian_kde,
+    place_values,
+    quantiles_of_placed,
     left_closed_histogram,
     pearson,
     quantile_columns,
@@ -46,8 +48,8 @@ def _long_measures(lines: DataFrame, measures=MEASURES) -> DataFrame:
 
 def describe_durations(lines: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per measure over its non-null values."""
-    long = _long_measures(lines).where(F.col("value").isNotNull())
-    basic = long.groupBy("measure").agg(
+    placed = place_values(_long_measures(lines), "value", ["measure"], list(LINE_KEY))
+    basic = placed.groupBy("measure").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -55,7 +57,7 @@ def describe_durations(lines: DataFrame) -> DataFrame:
         F.max("value").alias("max"),
     )
     quart = quantile_columns(
-        exact_quantiles(long, "value", ["measure"], [0.25, 0.5, 0.75], list(LINE_KEY)),
+        quantiles_of_placed(placed, "value", ["measure"], [0.25, 0.5, 0.75]),
         ["measure"],
         {0.25: "q25", 0.5: "q50", 0.75: "q75"},
     )

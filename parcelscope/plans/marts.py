@@ -86,6 +86,21 @@ def geo_zip(sources: Sources) -> DataFrame:
     return zip_centroids(sources.geolocation)
 
 
+def items_with_distance(items: DataFrame, sellers: DataFrame, orders: DataFrame, zips: DataFrame) -> DataFrame:
+    """Items of ``orders`` (which carry ``customer_zip_code_prefix``) with seller state and distance.
+
+    Join order is chosen for large data: ``orders`` is already at order grain,
+    so items meet it on ``order_id`` first and the result stays partitioned by
+    ``order_id`` for the per-order roll-up; sellers and zip points are small
+    dimensions that Spark broadcasts when their measured size allows (a sort-merge
+    join with AQE skew splitting handles a hub seller otherwise).
+    """
+    joined = orders.join(items, "order_id").join(sellers, "seller_id")
+    joined = attach_point(joined, zips, "seller_zip_code_prefix", "zip", "s")
+    joined = attach_point(joined, zips, "customer_zip_code_prefix", "zip", "c")
+    return with_distance(joined, "s", "c")
+
+
 def order_items_geo(sources: Sources, zips: DataFrame | None = None) -> DataFrame:
     """Items with their seller's state and the seller-to-customer distance, all orders, any time.
 
@@ -95,16 +110,10 @@ def order_items_geo(sources: Sources, zips: DataFrame | None = None) -> DataFram
     zips = zips if zips is not None else geo_zip(sources)
     items = sources.items.select("order_id", "order_item_id", "seller_id", "price", "freight_value")
     sellers = sources.sellers.select("seller_id", "seller_state", "seller_zip_code_prefix")
-    orders = sources.orders.select("order_id", "customer_id")
-    customers = sources.customers.select("customer_id", "customer_zip_code_prefix")
-    joined = (
-        items.join(sellers, "seller_id")
-        .join(orders, "order_id")
-        .join(customers, "customer_id")
+    orders = sources.orders.select("order_id", "customer_id").join(
+        sources.customers.select("customer_id", "customer_zip_code_prefix"), "customer_id"
     )
-    joined = attach_point(joined, zips, "seller_zip_code_prefix", "zip", "s")
-    joined = attach_point(joined, zips, "customer_zip_code_prefix", "zip", "c")
-    return with_distance(joined, "s", "c").select(
+    return items_with_distance(items, sellers, orders, zips).select(
         "order_id", "order_item_id", "seller_id", "seller_state", "price", "freight_value", "distance_km"
     )
 
@@ -138,14 +147,24 @@ def fact_order(
     start: _dt.datetime = WINDOW_START,
     end: _dt.datetime = WINDOW_END,
 ) -> DataFrame:
-    """The order-grain fact for purchases in ``[start, end)`` with a known buyer."""
-    items_geo = items_geo if items_geo is not None else order_items_geo(sources)
+    """The order-grain fact for purchases in ``[start, end)`` with a known buyer.
+
+    With a published ``items_geo`` the order's rows are taken from it; otherwise
+    only the window's items are joined and measured, straight from the exports
+    (the same rows: a fact order always has its buyer).
+    """
     orders = purchases_between(sources.orders, start, end)
-    customers = sources.customers.select("customer_id", "customer_unique_id", "customer_state")
+    customers = sources.customers.select(
+        "customer_id", "customer_unique_id", "customer_state", "customer_zip_code_prefix"
+    )
     base = orders.join(customers, "customer_id")
-    items = item_rollup(items_geo.join(base.select("order_id"), "order_id", "left_semi"))
+    if items_geo is not None:
+        items = item_rollup(items_geo.join(base.select("order_id"), "order_id", "left_semi"))
+        f = base.join(items, "order_id", "left")
+    else:
+        f = _orders_with_item_rollup(sources, base)
     reviews = review_rollup(sources.reviews.select("order_id", "review_score"), "max")
-    f = base.join(items, "order_id", "left").join(reviews, "order_id", "left")
+    f = f.join(reviews, "order_id", "left")
     purchase = "order_purchase_timestamp"
     approved = "order_approved_at"
     carrier = "order_delivered_carrier_date"
@@ -172,6 +191,34 @@ def fact_order(
     return f.select(*FACT_COLUMNS)
 
 
+def _orders_with_item_rollup(sources: Sources, base: DataFrame) -> DataFrame:
+    """``base`` orders with their item roll-up, in one pass over the window's items.
+
+    Items meet their sellers, then the orders on ``order_id`` (a left join, so
+    orders without items stay); the roll-up groups by ``order_id`` plus the
+    order's own columns, which the ``order_id`` partitioning already clusters,
+    so no further shuffle is needed and the orders are read only once.
+    """
+    zips = geo_zip(sources)
+    sold = sources.items.select("order_id", "order_item_id", "seller_id", "price", "freight_value").join(
+        sources.sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"), "seller_id"
+    )
+    spine = base.join(sold, "order_id", "left")
+    spine = attach_point(spine, zips, "seller_zip_code_prefix", "zip", "s")
+    spine = attach_point(spine, zips, "customer_zip_code_prefix", "zip", "c")
+    spine = with_distance(spine, "s", "c")
+    order_cols = [c for c in base.columns if c not in ("customer_zip_code_prefix",)]
+    dearest = F.when(
+        F.col("seller_state").isNotNull(),
+        F.struct(-F.col("price"), F.col("order_item_id"), F.col("seller_state")),
+    )
+    return spine.groupBy(*order_cols).agg(
+        F.sum(line_value("price", "freight_value")).cast("double").alias("order_value"),
+        F.max("distance_km").alias("distance_km"),
+        F.min(dearest).getField("seller_state").alias("seller_state"),
+    )
+
+
 def customer_rfm(fact: DataFrame, as_of: _dt.date = RFM_AS_OF, tiles: int = 10) -> DataFrame:
     """Per person: recency, frequency, first-order value, their scores and the repeat flag.
 
