@@ -5,14 +5,17 @@ tags each row with its table and unions them. For every micro-batch:
 
 1. the batch's rows are landed per table under the stream's folder, in a
    folder named by the batch id (a replayed batch overwrites its own folder,
-   so landing is idempotent);
-2. the order ids touched by the batch are collected as a small frame;
+   so landing is idempotent) and split into ``LANDING_BUCKETS`` hash buckets
+   of ``order_id``;
+2. the order ids touched by the batch are a small frame, and the buckets they
+   fall in a short list (at most ``LANDING_BUCKETS`` values);
 3. the fact rows of exactly those orders are recomputed with
-   :func:`parcelscope.plans.marts.fact_order` over everything landed so far
-   (restricted to the touched ids) and the static buyers, sellers and
-   geolocation;
-4. only the month partitions holding those orders are rewritten: their other
-   rows are kept and the touched orders' rows replaced.
+   :func:`parcelscope.plans.marts.fact_order` over the landed rows of those
+   buckets only (partition pruning), restricted to the touched ids, and the
+   static buyers, sellers and geolocation;
+4. only the month partitions holding those orders are read (pruned by a
+   literal month list) and rewritten: their other rows are kept and the
+   touched orders' rows replaced.
 
 Late rows (a second review, an extra item, an order arriving after its items)
 simply touch their order again, so nothing is dropped. Progress is in the
@@ -30,6 +33,7 @@ from parcelscope.sources.tables import _FileSystem
 from parcelscope.streaming.sources import stream_home, stream_table
 
 STREAMED = ("shop_orders", "order_items", "order_reviews")
+LANDING_BUCKETS = 64
 FACT_TABLE = "stream_fact_order"
 STREAM_FACT_COLUMNS = [
     "order_id",
@@ -46,6 +50,11 @@ STREAM_FACT_COLUMNS = [
 ]
 
 
+def order_bucket(buckets: int = LANDING_BUCKETS) -> F.Column:
+    """Landing bucket of a row: a hash of its order id."""
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
     """One stream of all rows, each tagged with its table in ``_table``."""
     out = None
@@ -58,41 +67,55 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
 class FactUpkeep:
     """Applies micro-batches of raw rows to the landing area and the fact table."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, home: str):
+    def __init__(self, spark: SparkSession, source_dir: str, home: str, buckets: int = LANDING_BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.static = Sources(spark, source_dir)
         self.home = home
         self.store = TableStore(spark, f"{home}/tables")
         self.fs = _FileSystem(spark, home)
 
-    def landed(self, table: str) -> DataFrame:
+    def landed(self, table: str, buckets: list[int]) -> DataFrame:
         path = f"{self.home}/landing/{table}"
         schema = SCHEMAS[table]
         if not self.fs.subfolders(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        rows = self.spark.read.parquet(path).where(F.col("bucket").isin(buckets))
+        return rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def land(self, batch: DataFrame, epoch: int) -> None:
         for table in STREAMED:
             rows = batch.where(F.col("_table") == table).select(*SCHEMAS[table].fieldNames())
-            rows.write.mode("overwrite").parquet(f"{self.home}/landing/{table}/batch={epoch}")
+            (
+                rows.withColumn("bucket", order_bucket(self.buckets))
+                .write.mode("overwrite")
+                .partitionBy("bucket")
+                .parquet(f"{self.home}/landing/{table}/batch={epoch}")
+            )
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         self.land(batch, epoch)
         touched = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        # At most LANDING_BUCKETS values.
+        buckets = [r.b for r in touched.select(order_bucket(self.buckets).alias("b")).distinct().collect()]
+        if not buckets:
+            return
         view = Sources(self.spark, self.static.folder)
         for table in ("customers", "sellers", "geolocation"):
             view.override(table, self.static.table(table))
         for table in STREAMED:
-            view.override(table, self.landed(table).join(touched, "order_id", "left_semi"))
-        fresh = fact_order(view)
-        months = fresh.select("order_ym").distinct()
+            view.override(table, self.landed(table, buckets).join(touched, "order_id", "left_semi"))
+        checkpoint_dir(self.spark)
+        fresh = fact_order(view).checkpoint(eager=True)
+        # One value per purchase month at most.
+        months = [r.order_ym for r in fresh.select("order_ym").distinct().collect()]
+        if not months:
+            return
         if self.store.exists(FACT_TABLE):
             current = self.store.read(FACT_TABLE)
-            kept = current.join(months, "order_ym", "left_semi").join(touched, "order_id", "left_anti")
+            kept = current.where(F.col("order_ym").isin(months)).join(touched, "order_id", "left_anti")
             content = kept.unionByName(fresh.select(*current.columns))
             # The partitions being replaced are read above: materialise first.
-            checkpoint_dir(self.spark)
             content = content.checkpoint(eager=True)
             self.store.replace_partitions(FACT_TABLE, content, ["order_ym"])
         else:
@@ -104,10 +127,12 @@ class FactUpkeep:
         return self.store.read(FACT_TABLE)
 
 
-def streaming_fact_order(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def streaming_fact_order(
+    spark: SparkSession, source_dir: str, files_per_batch: int | None = None, buckets: int = LANDING_BUCKETS
+) -> DataFrame:
     """Job: keep the order fact current from the order, item and review streams; returns the fact."""
     home = stream_home(spark, "fact_order", source_dir)
-    upkeep = FactUpkeep(spark, source_dir, home)
+    upkeep = FactUpkeep(spark, source_dir, home, buckets)
     streams = {t: stream_table(spark, source_dir, t, files_per_batch) for t in STREAMED}
     query = (
         tagged_union(streams)

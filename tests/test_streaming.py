@@ -41,11 +41,11 @@ def landing(data_dir):
 
 
 def test_streamed_fact_equals_batch_fact_and_survives_restart(spark, landing):
-    streamed = streaming_fact_order(spark, landing, files_per_batch=1)
+    streamed = streaming_fact_order(spark, landing, files_per_batch=1, buckets=8)
     batch = fact_order(Sources(spark, landing)).select(*STREAM_FACT_COLUMNS)
     assert streamed.count() == batch.count()
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
-    again = streaming_fact_order(spark, landing, files_per_batch=1)
+    again = streaming_fact_order(spark, landing, files_per_batch=1, buckets=8)
     assert again.exceptAll(batch).count() == 0 and again.count() == batch.count()
 
 
