@@ -434,3 +434,11 @@ def delay_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     from parcelscope.streaming import anomalies
 
     return anomalies.delay_anomaly_detection(spark, source_dir)
+
+
+def seller_handling_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.seller_handling_performance(_lines(spark, source_dir))
+
+
+def state_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geography.state_lanes(_lines(spark, source_dir))

@@ -279,3 +279,29 @@ def rank_rows(small: DataFrame, order: list[Column], name: str = "rank") -> Data
     frames whose size is bounded by a dimension (states, bins), never raw rows.
     """
     return small.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def seller_handling_performance(lines: DataFrame) -> DataFrame:
+    """Per seller: orders, item rows, mean handling and transit days, late share and mean review.
+
+    Handling is approval to carrier hand-over (the seller's part of delivery).
+    Each (seller, order) pair counts once, so multi-item orders do not weigh more;
+    the pair pre-aggregation also combines a hub seller's rows before the
+    shuffle by seller.
+    """
+    pairs = lines.groupBy("seller_id", "order_id").agg(
+        F.first("seller_state").alias("seller_state"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.first("preprocessing").alias("preprocessing"),
+        F.first("transit").alias("transit"),
+        F.first("delay").alias("delay"),
+        F.first("review_score").alias("review_score"),
+    )
+    return pairs.groupBy("seller_id", "seller_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        F.avg("preprocessing").alias("avg_handling_days"),
+        F.avg("transit").alias("avg_transit_days"),
+        (F.avg(is_flag(F.col("delay") > 0)) * 100.0).alias("late_pct"),
+        F.avg("review_score").alias("avg_review"),
+    )

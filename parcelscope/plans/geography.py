@@ -237,3 +237,25 @@ def distance_tier_anomaly(lines: DataFrame) -> DataFrame:
         "slow_avg_transit",
         F.try_divide(F.col("slow_avg_transit"), F.col("avg_transit")).alias("ratio"),
     )
+
+
+def state_lanes(lines: DataFrame) -> DataFrame:
+    """Seller-state to buyer-state lanes: item rows, distinct orders, mean distance and transit, slow share.
+
+    Distinct orders per lane come from a (lane, order) pre-aggregation, so a
+    dominant lane is combined map-side before any shuffle by lane.
+    """
+    per_order = lines.groupBy("seller_state", "customer_state", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("distance_km").alias("_dist_sum"),
+        F.count("distance_km").alias("_dist_n"),
+        F.sum("transit").alias("_transit_sum"),
+        F.count_if(slow(lines)).alias("_slow"),
+    )
+    return per_order.groupBy("seller_state", "customer_state").agg(
+        F.sum("_lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.try_divide(F.sum("_dist_sum"), F.sum("_dist_n")).alias("avg_distance_km"),
+        (F.sum("_transit_sum") / F.sum("_lines")).alias("avg_transit"),
+        (F.sum("_slow") * 100.0 / F.sum("_lines")).alias("slow_pct"),
+    )
