@@ -11,6 +11,7 @@ from parcelscope.functions.columns import (
     line_value,
     money,
     parse_time,
+    place_label,
     right_closed_bin,
     round_half_up,
     year_month,
@@ -27,6 +28,7 @@ __all__ = [
     "line_value",
     "money",
     "parse_time",
+    "place_label",
     "right_closed_bin",
     "round_half_up",
     "year_month",

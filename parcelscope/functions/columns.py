@@ -108,3 +108,10 @@ def right_closed_bin(x: Column | str, width: float) -> Column:
 def gaussian_norm() -> float:
     """sqrt(2*pi), the normalising constant of the Gaussian kernel."""
     return math.sqrt(2.0 * math.pi)
+
+
+def place_label(level: str, name: Column | str, transit: Column | str, n: Column | str) -> Column:
+    """Map hover text for a place: ``'<level>: <name> | transit <days, 1 decimal> d | <n> rows'``."""
+    return F.format_string(
+        f"{level}: %s | transit %.1f d | %d rows", _col(name), _col(transit).cast("double"), _col(n).cast("long")
+    )

@@ -90,3 +90,8 @@ def cohorts(df: DataFrame, slow: Column, label: str = "cohort") -> DataFrame:
     """
     labels = F.when(slow, F.array(F.lit("all"), F.lit("slow"))).otherwise(F.array(F.lit("all")))
     return df.withColumn(label, F.explode(labels))
+
+
+def preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 100) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (planned as a top-k, not a full sort)."""
+    return df.orderBy(*_cols(order_by)).limit(n)

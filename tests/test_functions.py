@@ -9,6 +9,7 @@ from parcelscope.functions import (
     elapsed_hours,
     haversine_km,
     parse_time,
+    place_label,
     right_closed_bin,
     year_month,
 )
@@ -70,3 +71,8 @@ def test_right_closed_bins(spark):
     df = spark.createDataFrame([(0.0,), (100.0,), (100.5,), (200.0,), (None,), (-5.0,)], "x double")
     got = [r[0] for r in df.select(right_closed_bin(F.col("x"), 100)).collect()]
     assert got == [None, 0, 100, 100, None, None]
+
+
+def test_place_label(spark):
+    df = spark.createDataFrame([("rio", 9.187, 42)], "name string, t double, n long")
+    assert df.select(place_label("city", "name", "t", "n")).first()[0] == "city: rio | transit 9.2 d | 42 rows"

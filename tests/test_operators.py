@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parcelscope.operators.ranking import average_ranks, global_ntile, global_positions, sampled_ntile
-from parcelscope.operators.relational import pick_first
+from parcelscope.operators.relational import pick_first, preview
 from parcelscope.operators.stats import (
     box_stats,
     exact_quantiles,
@@ -131,3 +131,9 @@ def test_pick_first_orders_and_skips(spark):
     got = pick_first(df, ["order_id"], [("price", False), ("item", True)], ["state"],
                      where=F.col("state").isNotNull())
     assert {r.order_id: r.state for r in got.collect()} == {"o": "B", "p": None}
+
+
+def test_preview_is_a_top_k(spark):
+    df = spark.range(100).withColumn("k", (F.col("id") * 37) % 100)
+    got = preview(df, ["k"], 3)
+    assert [r.k for r in got.collect()] == [0, 1, 2]
