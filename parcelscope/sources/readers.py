@@ -26,6 +26,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", table == "order_reviews")
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

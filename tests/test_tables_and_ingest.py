@@ -54,3 +54,23 @@ def test_incremental_refresh_matches_full_build(spark, data_dir, tmp_path):
     current = store.read("fact_order").select(*full.columns)
     assert full.exceptAll(current).count() == 0 and current.exceptAll(full).count() == 0
     assert refresh_fact(Sources(spark, folder), store).count() == 0
+
+
+def test_csv_exports_give_the_same_fact_and_lines(spark, data_dir, tmp_path):
+    from parcelscope.plans import analysis
+    from parcelscope.sources import TABLES
+
+    folder = os.path.join(data_dir, "sf0.001")
+    parquet = Sources(spark, folder)
+    for table in TABLES:
+        (
+            parquet.table(table).write.option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(str(tmp_path / f"{table}.csv"))
+        )
+    csv = Sources(spark, str(tmp_path), fmt="csv")
+    assert csv.reviews.count() == parquet.reviews.count()
+    a, b = fact_order(parquet), fact_order(csv)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    la, lb = analysis.analysis_lines(parquet), analysis.analysis_lines(csv)
+    assert la.exceptAll(lb).count() == 0 and lb.exceptAll(la).count() == 0
