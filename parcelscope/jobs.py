@@ -15,22 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.plans import analysis, distributions, geography, marts, quality, reports
-from parcelscope.plans.marts import (
-    build_customer_rfm,
-    build_fact_order,
-    build_geo_zip,
-    build_monthly_mart,
-    build_order_items_geo,
-    build_review_score_mart,
-    build_seller_dim,
-    build_state_mart,
-    refresh_all_marts,
-    row_counts,
-)
-from parcelscope.sources import Sources, TableStore
-from parcelscope.sources.ingest import ingest_raw_sources
 from parcelscope.operators.geo import city_centroids as _city_centroids
 from parcelscope.operators.geo import state_centroids as _state_centroids
+from parcelscope.plans.marts import row_counts
+from parcelscope.sources import Sources, TableStore, ingest
+
+# The mart builds and ingestion live beside their plans; they are listed here with the other jobs.
+build_geo_zip = marts.build_geo_zip
+build_order_items_geo = marts.build_order_items_geo
+build_fact_order = marts.build_fact_order
+build_customer_rfm = marts.build_customer_rfm
+build_review_score_mart = marts.build_review_score_mart
+build_monthly_mart = marts.build_monthly_mart
+build_state_mart = marts.build_state_mart
+build_seller_dim = marts.build_seller_dim
+refresh_all_marts = marts.refresh_all_marts
+ingest_raw_sources = ingest.ingest_raw_sources
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
