@@ -8,7 +8,9 @@ one aggregation pass per source, compares them with the stored ones, rebuilds
 the fact only for months whose fingerprint changed (the purchase-window text
 filter and the month filter reach the scans) and replaces just those month
 partitions. Months that disappeared entirely trigger a full rebuild, since an
-emptied partition cannot be replaced by rows.
+emptied partition cannot be replaced by rows. The fingerprints record the fact
+version they describe; if another job has since published a new version of
+the fact, the refresh starts over with a full rebuild.
 """
 
 from __future__ import annotations
@@ -65,30 +67,50 @@ def changed_months(current: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.where(differs).select("order_ym").distinct()
 
 
+def _record(store: TableStore, fingerprints: DataFrame) -> None:
+    stamped = fingerprints.withColumn("fact_version", F.lit(store.current_version(FACT)))
+    store.publish(FINGERPRINTS, stamped.coalesce(1))
+
+
+def _rebuild(sources: Sources, store: TableStore, fingerprints: DataFrame) -> DataFrame:
+    fact = store.publish(FACT, fact_order(sources).hint("rebalance", "order_ym"), partition_by=["order_ym"])
+    _record(store, fingerprints)
+    return fact.groupBy("order_ym").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def _stored_fingerprints(store: TableStore) -> DataFrame | None:
+    """The stored fingerprints, if they describe the fact's current version."""
+    if not (store.exists(FACT) and store.exists(FINGERPRINTS)):
+        return None
+    stored = store.read(FINGERPRINTS)
+    if "fact_version" not in stored.columns:
+        return None
+    # At most one distinct value.
+    versions = {r.fact_version for r in stored.select("fact_version").distinct().collect()}
+    if versions != {store.current_version(FACT)}:
+        return None
+    return stored.drop("fact_version")
+
+
 def refresh_fact(sources: Sources, store: TableStore) -> DataFrame:
     """Bring the published fact up to date; returns ``order_ym, row_count`` per replaced month."""
     spark = sources.spark
-    fingerprints = month_fingerprints(sources)
-    if not (store.exists(FACT) and store.exists(FINGERPRINTS)):
-        fact = store.publish(FACT, fact_order(sources).hint("rebalance", "order_ym"), partition_by=["order_ym"])
-        store.publish(FINGERPRINTS, fingerprints.coalesce(1))
-        return fact.groupBy("order_ym").agg(F.count(F.lit(1)).alias("row_count"))
     checkpoint_dir(spark)
-    fingerprints = fingerprints.checkpoint(eager=True)
+    fingerprints = month_fingerprints(sources).checkpoint(eager=True)
+    stored = _stored_fingerprints(store)
+    if stored is None:
+        return _rebuild(sources, store, fingerprints)
     # One row per month at most: the list of months to rebuild.
-    months = [r.order_ym for r in changed_months(fingerprints, store.read(FINGERPRINTS)).collect()]
+    months = [r.order_ym for r in changed_months(fingerprints, stored).collect()]
     if not months:
-        store.publish(FINGERPRINTS, fingerprints.coalesce(1))
         return spark.createDataFrame([], "order_ym string, row_count bigint")
     stored_months = {r.order_ym for r in store.read(FACT).select("order_ym").distinct().collect()}
     live_months = {r.order_ym for r in fingerprints.where(F.col("source") == "orders").select("order_ym").collect()}
     if stored_months - live_months:
-        fact = store.publish(FACT, fact_order(sources).hint("rebalance", "order_ym"), partition_by=["order_ym"])
-        store.publish(FINGERPRINTS, fingerprints.coalesce(1))
-        return fact.groupBy("order_ym").agg(F.count(F.lit(1)).alias("row_count"))
+        return _rebuild(sources, store, fingerprints)
     rebuilt = fact_order(sources).where(F.col("order_ym").isin(months))
     fact = store.replace_partitions(FACT, rebuilt.hint("rebalance", "order_ym"), ["order_ym"])
-    store.publish(FINGERPRINTS, fingerprints.coalesce(1))
+    _record(store, fingerprints)
     return fact.where(F.col("order_ym").isin(months)).groupBy("order_ym").agg(
         F.count(F.lit(1)).alias("row_count")
     )

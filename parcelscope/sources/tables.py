@@ -92,6 +92,11 @@ class TableStore:
             if v.startswith("v") and self._fs.exists(f"{base}/{v}/{SUCCESS_MARKER}")
         ]
 
+    def current_version(self, name: str) -> str | None:
+        """Name of the newest complete version of ``name``."""
+        found = self.versions(name)
+        return found[-1] if found else None
+
     def current_path(self, name: str) -> str | None:
         found = self.versions(name)
         return f"{self.path(name)}/{found[-1]}" if found else None

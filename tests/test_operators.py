@@ -137,3 +137,21 @@ def test_preview_is_a_top_k(spark):
     df = spark.range(100).withColumn("k", (F.col("id") * 37) % 100)
     got = preview(df, ["k"], 3)
     assert [r.k for r in got.collect()] == [0, 1, 2]
+
+
+def test_distinct_counts_by_key_gives_zero_without_match(spark):
+    from parcelscope.operators.relational import distinct_counts_by_key
+
+    keys = spark.createDataFrame([("AA",), ("CC",)], "state string")
+    buyers = spark.createDataFrame([("AA", "p1"), ("AA", "p1"), ("AA", "p2"), (None, "p3")], "st string, person string")
+    got = distinct_counts_by_key(keys, "state", {"buyers": (buyers, "st", "person")})
+    assert {r.state: r.buyers for r in got.collect()} == {"AA": 2, "CC": 0}
+
+
+def test_stack_layers_tags_each_frame(spark):
+    from parcelscope.operators.relational import stack_layers
+
+    a = spark.createDataFrame([(1,)], "v int")
+    b = spark.createDataFrame([(2,), (3,)], "v int")
+    got = stack_layers({("customer", "state"): a, ("seller", "city"): b}, ["role", "level"])
+    assert sorted(tuple(r) for r in got.collect()) == [("customer", "state", 1), ("seller", "city", 2), ("seller", "city", 3)]

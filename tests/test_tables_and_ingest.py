@@ -54,6 +54,11 @@ def test_incremental_refresh_matches_full_build(spark, data_dir, tmp_path):
     current = store.read("fact_order").select(*full.columns)
     assert full.exceptAll(current).count() == 0 and current.exceptAll(full).count() == 0
     assert refresh_fact(Sources(spark, folder), store).count() == 0
+    # Another job publishes a fact from other sources: the next refresh must not trust old fingerprints.
+    store.publish("fact_order", fact_order(old), partition_by=["order_ym"])
+    assert refresh_fact(Sources(spark, folder), store).count() > 0
+    current = store.read("fact_order").select(*full.columns)
+    assert full.exceptAll(current).count() == 0 and current.exceptAll(full).count() == 0
 
 
 def test_csv_exports_give_the_same_fact_and_lines(spark, data_dir, tmp_path):
