@@ -53,8 +53,11 @@ def top_item_attribute(
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Rows of ``child`` whose ``key`` matches no ``parent`` row (a null key never matches)."""
-    return child.join(parent.select(key).distinct(), on=key, how="left_anti")
+    """Rows of ``child`` whose ``key`` matches no ``parent`` row (a null key never matches).
+
+    An anti-join never multiplies rows, so the parent keys need no de-duplication.
+    """
+    return child.join(parent.select(key), on=key, how="left_anti")
 
 
 def distinct_counts_by_key(
