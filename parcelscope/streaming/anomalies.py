@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions import elapsed_days, parse_time
 from parcelscope.plans.marts import item_rollup, order_items_geo
-from parcelscope.sources import Sources, TableStore
+from parcelscope.sources import Sources, TableStore, checkpoint_dir
 from parcelscope.streaming.counters import upsert_by_key
 from parcelscope.streaming.sources import stream_home, stream_table
 
@@ -78,7 +78,9 @@ def delay_anomaly_detection(
 ) -> DataFrame:
     """Job: stream orders, flag weeks with unusual mid-distance transit; returns the weekly table."""
     static = Sources(spark, source_dir)
-    distances = item_rollup(order_items_geo(static)).select("order_id", "distance_km")
+    # Each micro-batch joins to this table: materialise it once instead of re-running its joins per batch.
+    checkpoint_dir(spark)
+    distances = item_rollup(order_items_geo(static)).select("order_id", "distance_km").checkpoint(eager=True)
     base = baseline(mid_distance(delivered_transit(static.orders), distances))
     home = stream_home(spark, "delay_anomalies", source_dir)
     store = TableStore(spark, f"{home}/tables")
