@@ -18,7 +18,7 @@ from parcelscope.plans import analysis, distributions, geography, marts, quality
 from parcelscope.operators.geo import city_centroids as _city_centroids
 from parcelscope.operators.geo import state_centroids as _state_centroids
 from parcelscope.plans.marts import row_counts
-from parcelscope.sources import Sources, TableStore, ingest
+from parcelscope.sources import Sources, TableStore, ingest, publish_concurrently
 
 # The mart builds and ingestion live beside their plans; they are listed here with the other jobs.
 build_geo_zip = marts.build_geo_zip
@@ -355,28 +355,30 @@ def run_delivery_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the lines and order view once, publish them and every diagnosis table.
 
     Each result reads the published lines or view, so the expensive joins run
-    once; every output is a new complete version, so a rerun replaces all of them.
+    once, and the results are written as concurrent jobs; every output is a new
+    complete version, so a rerun replaces all of them.
     Returns ``output_name, row_count``.
     """
     s = Sources(spark, source_dir)
     store = TableStore(spark)
     lines = store.publish("analysis_lines", analysis.analysis_lines(s))
     view = store.publish("order_view", analysis.order_view(lines))
-    results = {
-        "duration_means": analysis.duration_means(analysis.joined_lines(s)),
-        "stages_by_review": analysis.stages_by_review(lines),
-        "review_by_delivery_bin": analysis.review_by_delivery_bin(view),
-        "late_share": analysis.late_share(view),
-        "late_vs_on_time": analysis.late_vs_on_time(view),
-        "place_transit_summary": geography.place_transit_summary(lines, s.geolocation),
-        "hub_candidates": geography.hub_candidates(lines, s.geolocation),
-        "distance_histogram": distributions.distance_histogram(lines),
-        "distance_transit_pearson": distributions.distance_transit_pearson(lines),
-        "distance_transit_spearman": distributions.distance_transit_spearman(lines),
+    builds = {
+        "duration_means": lambda: analysis.duration_means(analysis.joined_lines(s)),
+        "stages_by_review": lambda: analysis.stages_by_review(lines),
+        "review_by_delivery_bin": lambda: analysis.review_by_delivery_bin(view),
+        "late_share": lambda: analysis.late_share(view),
+        "late_vs_on_time": lambda: analysis.late_vs_on_time(view),
+        "place_transit_summary": lambda: geography.place_transit_summary(lines, s.geolocation),
+        "hub_candidates": lambda: geography.hub_candidates(lines, s.geolocation),
+        "distance_histogram": lambda: distributions.distance_histogram(lines),
+        "distance_transit_pearson": lambda: distributions.distance_transit_pearson(lines),
+        "distance_transit_spearman": lambda: distributions.distance_transit_spearman(lines),
     }
+    # The results read only the published lines and view, so they are written as concurrent jobs.
+    results = publish_concurrently(store, builds)
     published = {"analysis_lines": lines, "order_view": view}
-    for name in DIAGNOSIS_OUTPUTS:
-        published[name] = store.publish(name, results[name])
+    published.update({name: results[name] for name in DIAGNOSIS_OUTPUTS})
     return row_counts(published, "output_name")
 
 

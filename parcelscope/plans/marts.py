@@ -33,7 +33,7 @@ from parcelscope.functions import (
 )
 from parcelscope.operators.geo import attach_point, with_distance, zip_centroids
 from parcelscope.operators.ranking import global_ntile, sampled_ntile
-from parcelscope.sources import TIME_COLUMNS, Sources, TableStore, with_parsed_times
+from parcelscope.sources import TIME_COLUMNS, Sources, TableStore, publish_concurrently, with_parsed_times
 
 WINDOW_START = _dt.datetime(2017, 1, 1)
 WINDOW_END = _dt.datetime(2018, 7, 1)  # exclusive
@@ -372,12 +372,20 @@ def refresh_marts(sources: Sources, store: TableStore) -> dict[str, DataFrame]:
     out["geo_zip"] = store.publish("geo_zip", geo_zip(sources))
     out["order_items_geo"] = store.publish("order_items_geo", order_items_geo(sources, out["geo_zip"]))
     out["fact_order"] = publish_fact(store, fact_order(sources, out["order_items_geo"]))
-    fact = out["fact_order"]
-    out["dim_customer_rfm"] = store.publish("dim_customer_rfm", customer_rfm(fact))
-    out["agg_review_score"] = store.publish("agg_review_score", review_score_mart(fact))
-    out["agg_monthly"] = store.publish("agg_monthly", monthly_mart(fact))
-    out["agg_state"] = store.publish("agg_state", state_mart(fact, out["order_items_geo"]))
-    out["dim_seller"] = store.publish("dim_seller", seller_dim(sources, out["geo_zip"]))
+    fact, items_geo, zips = out["fact_order"], out["order_items_geo"], out["geo_zip"]
+    # The remaining five depend only on published tables and not on each other.
+    out.update(
+        publish_concurrently(
+            store,
+            {
+                "dim_customer_rfm": lambda: customer_rfm(fact),
+                "agg_review_score": lambda: review_score_mart(fact),
+                "agg_monthly": lambda: monthly_mart(fact),
+                "agg_state": lambda: state_mart(fact, items_geo),
+                "dim_seller": lambda: seller_dim(sources, zips),
+            },
+        )
+    )
     return out
 
 

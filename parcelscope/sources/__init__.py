@@ -2,7 +2,7 @@
 
 from parcelscope.sources.readers import Sources, read_csv_table, scan_table, with_parsed_times
 from parcelscope.sources.schemas import KEY_COLUMNS, SCHEMAS, TABLES, TIME_COLUMNS
-from parcelscope.sources.tables import TableStore, checkpoint_dir, table_root
+from parcelscope.sources.tables import TableStore, checkpoint_dir, publish_concurrently, table_root
 
 __all__ = [
     "KEY_COLUMNS",
@@ -12,6 +12,7 @@ __all__ = [
     "TIME_COLUMNS",
     "TableStore",
     "checkpoint_dir",
+    "publish_concurrently",
     "read_csv_table",
     "scan_table",
     "table_root",

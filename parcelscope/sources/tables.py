@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -138,3 +140,17 @@ class TableStore:
             .parquet(path)
         )
         return self.read(name, _path=path, _schema=df.schema)
+
+
+def publish_concurrently(
+    store: TableStore, builds: dict[str, Callable[[], DataFrame]], max_workers: int = 4
+) -> dict[str, DataFrame]:
+    """Build and publish independent tables as concurrent Spark jobs; returns the published tables.
+
+    Each value is a function returning the DataFrame to publish (so any eager
+    work, such as a checkpoint, also runs in its worker). Small tables then
+    share the cluster instead of leaving it idle one job at a time.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(lambda n=name, b=build: store.publish(n, b())) for name, build in builds.items()}
+        return {name: future.result() for name, future in futures.items()}
