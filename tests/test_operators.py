@@ -155,3 +155,19 @@ def test_stack_layers_tags_each_frame(spark):
     b = spark.createDataFrame([(2,), (3,)], "v int")
     got = stack_layers({("customer", "state"): a, ("seller", "city"): b}, ["role", "level"])
     assert sorted(tuple(r) for r in got.collect()) == [("customer", "state", 1), ("seller", "city", 2), ("seller", "city", 3)]
+
+
+def test_top_item_attribute_skips_null_and_breaks_ties_by_item(spark):
+    from parcelscope.operators.relational import top_item_attribute
+
+    rows = [("o", 1, 9.0, None), ("o", 2, 5.0, "B"), ("o", 3, 5.0, "A"), ("p", 1, 2.0, "C")]
+    df = spark.createDataFrame(rows, "order_id string, order_item_id int, price double, seller_state string")
+    got = top_item_attribute(df, "order_id", "seller_state")
+    assert {r.order_id: r.seller_state for r in got.collect()} == {"o": "B", "p": "C"}
+
+
+def test_command_line_runner_lists_every_job():
+    from parcelscope.__main__ import job_names
+
+    names = job_names()
+    assert "refresh_all_marts" in names and "streaming_fact_order" in names and len(names) >= 80
