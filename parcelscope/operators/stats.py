@@ -95,7 +95,9 @@ def box_stats(df: DataFrame, value: str, groups: Sequence[str], keys: Sequence[s
 
     Whiskers are the most extreme values inside the fences; values outside the
     whiskers are exactly those outside the fences, so one pass gives both.
-    ``groups`` must not be empty (use a constant label column for one group).
+    ``groups`` must not be empty (use a constant label column for one group);
+    the per-group quartiles are broadcast, so groups are a small set such as
+    cohorts, bins or state codes.
     """
     placed = place_values(df, value, groups, keys)
     quart = quantile_columns(
@@ -107,7 +109,9 @@ def box_stats(df: DataFrame, value: str, groups: Sequence[str], keys: Sequence[s
         "_hi_fence", F.col("q3") + 1.5 * F.col("iqr")
     )
     v = F.col(value)
-    out = placed.select(*groups, value).join(fenced, on=list(groups), how="inner").groupBy(*groups).agg(
+    # One row per group (cohorts, bins or state codes): broadcast, so a group holding
+    # most rows is not sent to one task by a shuffle join on the group key.
+    out = placed.select(*groups, value).join(F.broadcast(fenced), on=list(groups), how="inner").groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
@@ -141,7 +145,8 @@ def left_closed_histogram(df: DataFrame, value: str, width: int, groups: Sequenc
         "_nbins", F.ceil(F.col("_max") / F.lit(float(width))).cast("int")
     )
     tops = tops.where(F.col("_nbins") > 0)
-    binned = rows.join(tops, on=list(groups), how="inner").withColumn(
+    # One row per group: broadcast instead of shuffling rows by a few group keys.
+    binned = rows.join(F.broadcast(tops), on=list(groups), how="inner").withColumn(
         "_bin", F.least(F.floor(v / F.lit(float(width))).cast("int"), F.col("_nbins") - 1)
     ).where(v >= 0)
     counts = binned.groupBy(*groups, "_bin").agg(F.count(F.lit(1)).alias("lines"))
@@ -187,7 +192,9 @@ def gaussian_kde(
     Values are first reduced to (value, count); each distinct value then adds its
     kernel only to grid points within 39 bandwidths, beyond which the term is
     exactly 0 in double precision, and partial aggregation sums the terms.
-    Curves with fewer than 2 values or no spread get no rows.
+    Curves with fewer than 2 values or no spread get no rows. The per-curve
+    statistics are broadcast (one row per curve), so callers pass a small set
+    of curve labels.
     Returns ``curve, point, x, density, _n``.
     """
     v = F.col(value)
@@ -206,7 +213,8 @@ def gaussian_kde(
         .withColumn("_step", (F.col("_max") + cut * F.col("_h") - F.col("_lo")) / F.lit(float(grid - 1)))
     )
     distinct = rows.groupBy(curve, value).agg(F.count(F.lit(1)).alias("_c"))
-    near = distinct.join(stats, on=curve, how="inner")
+    # One row per curve: broadcast, since a shuffle join on a handful of curve keys would skew.
+    near = distinct.join(F.broadcast(stats), on=curve, how="inner")
     first = F.greatest(F.lit(0), F.ceil((v - KERNEL_REACH * F.col("_h") - F.col("_lo")) / F.col("_step")).cast("int"))
     last = F.least(
         F.lit(grid - 1), F.floor((v + KERNEL_REACH * F.col("_h") - F.col("_lo")) / F.col("_step")).cast("int")

@@ -59,7 +59,8 @@ def map_layer_scale(summary: DataFrame) -> DataFrame:
     ranges = summary.groupBy(*layer).agg(
         F.min("avg_transit").alias("color_lo"), F.avg("avg_transit").alias("color_hi")
     )
-    return summary.join(ranges, layer).select(
+    # At most 8 layers (2 roles x 2 levels x 2 cohorts): broadcast rather than shuffle by layer keys.
+    return summary.join(F.broadcast(ranges), layer).select(
         *layer,
         "place",
         "lat",
