@@ -1,4 +1,4 @@
-"""Session helper for running jobs from the command line or a notebook.
+"""Session helper for running jobs from the command line or an interactive session.
 
 On a cluster the session normally comes from ``spark-submit``; this only fills
 in settings that are unset, so a cluster's own configuration wins.
