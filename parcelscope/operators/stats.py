@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.operators.ranking import POSITION, TOTAL, global_positions
+from parcelscope.sources.tables import checkpoint_dir
 
 # exp(-z*z/2) underflows to exactly 0.0 in double precision beyond |z| = 38.6,
 # so kernel terms farther than this many bandwidths add nothing to a density.
@@ -198,21 +199,32 @@ def gaussian_kde(
     Returns ``curve, point, x, density, _n``.
     """
     v = F.col(value)
-    rows = df.where(v.isNotNull()).select(curve, value)
+    # The input is evaluated once: reduced to (curve, value, count) and materialised.
+    checkpoint_dir(df.sparkSession)
+    distinct = (
+        df.where(v.isNotNull())
+        .groupBy(curve, value)
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .checkpoint(eager=True)
+    )
+    sums = distinct.groupBy(curve).agg(
+        F.sum("_c").alias("_n"),
+        (F.sum(F.col("_c") * v) / F.sum("_c")).alias("_mean"),
+        F.min(value).alias("_min"),
+        F.max(value).alias("_max"),
+    )
+    # Two-pass sample variance around the exact mean (one row per curve is broadcast back).
+    spread = distinct.join(F.broadcast(sums.select(curve, "_mean")), on=curve).groupBy(curve).agg(
+        F.sum(F.col("_c") * F.pow(v - F.col("_mean"), 2)).alias("_ss")
+    )
     stats = (
-        rows.groupBy(curve)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.stddev_samp(value).alias("_s"),
-            F.min(value).alias("_min"),
-            F.max(value).alias("_max"),
-        )
+        sums.join(spread, on=curve)
+        .withColumn("_s", F.sqrt(F.try_divide(F.col("_ss"), (F.col("_n") - 1).cast("double"))))
         .where((F.col("_n") >= 2) & (F.col("_s") > 0))
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
         .withColumn("_lo", F.col("_min") - cut * F.col("_h"))
         .withColumn("_step", (F.col("_max") + cut * F.col("_h") - F.col("_lo")) / F.lit(float(grid - 1)))
     )
-    distinct = rows.groupBy(curve, value).agg(F.count(F.lit(1)).alias("_c"))
     # One row per curve: broadcast, since a shuffle join on a handful of curve keys would skew.
     near = distinct.join(F.broadcast(stats), on=curve, how="inner")
     first = F.greatest(F.lit(0), F.ceil((v - KERNEL_REACH * F.col("_h") - F.col("_lo")) / F.col("_step")).cast("int"))
