@@ -1,6 +1,10 @@
+import math
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -45,3 +49,25 @@ def rows_of(df, order_by=None):
     if order_by:
         df = df.orderBy(*order_by)
     return [r.asDict() for r in df.collect()]
+
+
+def _normalise(df):
+    df = df.copy()
+    for c in df.columns:
+        if df[c].dtype == object:
+            df[c] = df[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v)
+    return df.sort_values(list(df.columns), key=lambda s: s.astype(str)).reset_index(drop=True)
+
+
+def assert_same(got, expected):
+    expected = expected[list(got.columns)]
+    got, expected = _normalise(got), _normalise(expected)
+    assert len(got) == len(expected)
+    for c in got.columns:
+        x, y = got[c], expected[c]
+        if pd.api.types.is_numeric_dtype(x) and pd.api.types.is_numeric_dtype(y):
+            assert np.allclose(x.astype(float), y.astype(float), rtol=1e-9, atol=1e-9, equal_nan=True), c
+        else:
+            xs = x.astype(str).where(x.notna(), "None").tolist()
+            ys = y.astype(str).where(y.notna(), "None").tolist()
+            assert xs == ys, c
