@@ -95,13 +95,20 @@ class TableStore:
         ]
 
     def current_version(self, name: str) -> str | None:
-        """Name of the newest complete version of ``name``."""
-        found = self.versions(name)
-        return found[-1] if found else None
+        """Name of the newest complete version of ``name``.
+
+        Versions are checked newest first, so the lookup stops at the first one
+        with a commit marker instead of probing every version ever written.
+        """
+        base = self.path(name)
+        for v in reversed(self._fs.subfolders(base)):
+            if v.startswith("v") and self._fs.exists(f"{base}/{v}/{SUCCESS_MARKER}"):
+                return v
+        return None
 
     def current_path(self, name: str) -> str | None:
-        found = self.versions(name)
-        return f"{self.path(name)}/{found[-1]}" if found else None
+        found = self.current_version(name)
+        return f"{self.path(name)}/{found}" if found else None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
