@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm.words import slices, span_hashes, utf8
+from parcelscope.llm.words import ragged, slices, span_hashes, utf8
 
 SPACE, BLANK, LETTER, NUMBER, OTHER, SHORT, LONG = range(7)
 #: States: a contraction may open here, none may, one letter of a contraction is left, two are left.
@@ -224,12 +224,6 @@ def merge(ids: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> tuple[
     return ids[np.argsort(piece, kind="stable")], np.bincount(piece, minlength=len(counts))
 
 
-def ragged(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The positions ``begin, begin + 1, ...`` of each range, one range after another."""
-    ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - (ends - counts), counts)
-
-
 @dataclass
 class Encoder:
     """Encodes texts and keeps the ids of the slices that it met last."""
