@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,3 +52,12 @@ class Workspace:
         path = self._paths.pop(id(table), None)
         if path:
             self._files.delete(self.spark._jvm.org.apache.hadoop.fs.Path(path), True)
+
+
+#: Most rows of a table that is sent whole to every executor; such rows hold a few numbers or short strings.
+SMALL_ROWS = 500_000
+
+
+def sent_if_small(table: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
+    """Mark a written table for broadcast if it has few rows; otherwise the join shuffles both sides."""
+    return F.broadcast(table) if table.count() <= rows else table
