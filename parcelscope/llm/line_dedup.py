@@ -81,7 +81,7 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     alike = work.keep(both.where(100 * shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
     either = alike.union(alike.select("b", "a")).toDF("set", "other")
-    nearest = either.join(firsts.toDF("other", "near"), "other").groupBy("set").agg(F.min("near").alias("near"))
+    nearest = either.join(firsts.select(F.col("set").alias("other"), F.col("first").alias("near")), "other").groupBy("set").agg(F.min("near").alias("near"))
     earliest = firsts.join(nearest, "set", "left").select("set", F.least("first", "near").alias("first"))
     repeats = known.join(earliest, "set").where(F.struct("doc_id", "line") > F.col("first"))
     return repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
