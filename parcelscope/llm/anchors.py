@@ -13,6 +13,7 @@ so a passage that a third of all documents share is sent once for each batch.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from parcelscope.llm.words import mix, ragged, slices, utf8
 PACKED = "bucket int, settled boolean, packed binary"
 #: Bytes of text whose anchors are compared before anything is sent.
 BATCH_BYTES = 16 << 20
+#: Candidates that are compared before anything is sent.
+GATHERED = 200_000
 #: Stands for a missing id: the smallest of all.
 MISSING = -(2**63)
 
@@ -83,25 +86,20 @@ def find_seeds(grams: np.ndarray, bounds: np.ndarray, kind: Symbols) -> Seeds:
 
 
 def pack(arrays: dict[str, np.ndarray]) -> bytes:
-    """Several arrays as one compressed value."""
-    table = pa.record_batch({name: pa.array(a) if a.ndim == 1 else pa.FixedSizeListArray.from_arrays(pa.array(a.ravel()), a.shape[1]) for name, a in arrays.items()})
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_batch(table)
-    return sink.getvalue().to_pybytes()
+    """Several arrays as one compressed value. Ids of documents, which mostly rise slowly, are kept as steps."""
+    step = lambda name, a: np.diff(a, prepend=a.dtype.type(0)) if name == "doc" else np.ascontiguousarray(a)
+    return pickle.dumps({name: (a.dtype.str, a.shape, pa.compress(step(name, a).tobytes(), "zstd", asbytes=True)) for name, a in arrays.items()})
 
 
 def unpack(values: list[bytes]) -> dict[str, np.ndarray]:
     """The arrays of several packed values, one after another."""
-    if not values:
-        return {}
-    table = pa.concat_tables(pa.ipc.open_stream(v).read_all() for v in values).combine_chunks()
-    out = {}
-    for name in table.schema.names:
-        column = table[name].combine_chunks()
-        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-        out[name] = column.flatten().to_numpy().reshape(len(column), -1) if pa.types.is_fixed_size_list(column.type) else column.to_numpy()
-    return out
+    parts: dict[str, list[np.ndarray]] = {}
+    for value in values:
+        for name, (kind, shape, data) in pickle.loads(value).items():
+            size = int(np.dtype(kind).itemsize * np.prod(shape))
+            array = np.frombuffer(pa.decompress(data, size, "zstd"), kind).reshape(shape)
+            parts.setdefault(name, []).append(np.cumsum(array, dtype=array.dtype) if name == "doc" else array)
+    return {name: np.concatenate(arrays) for name, arrays in parts.items()}
 
 
 def deal(arrays: dict[str, np.ndarray], keys: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -156,31 +154,53 @@ def repeated_anchors(docs: DataFrame, kind: Symbols, buckets: int) -> DataFrame:
                 if many.any():
                     yield settled({"doc": doc[order[many]], "place": place[order[many]]})
                 one = np.sort(order[begins])
-                yield deal({"gram": gram[one], "doc": doc[one], "place": place[one]}, gram[one], buckets)
+                # The bucket and 48 more bits of the hash; a false match costs a comparison, no more.
+                high, low = (gram[one] >> np.uint64(48)).astype(np.uint16), gram[one].astype(np.uint32)
+                yield deal({"high": high, "low": low, "doc": doc[one], "place": place[one]}, gram[one], buckets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for batch in batches:
-            for done, packed in zip(batch.column(1).to_pylist(), batch.column(2)):
-                if done:
-                    known = unpack([packed.as_py()])
-                    yield lists_by_doc(known["doc"], known["place"])
-                else:
-                    rows.append(packed.as_py())
-        if rows:
-            sent = unpack(rows)
-            order, begins = groups(sent["gram"])
+        known, sent = received(batches)
+        if sent:
+            key = sent["high"].astype(np.uint64) << np.uint64(32) | sent["low"]
+            order, begins = groups(key)
             sizes = np.diff(np.append(begins, len(order)))
-            many = order[np.repeat(sizes > 1, sizes)]
-            yield lists_by_doc(sent["doc"][many], sent["place"][many])
+            many = np.sort(order[np.repeat(sizes > 1, sizes)])
+            known.append({"doc": sent["doc"][many], "place": sent["place"][many]})
+        yield from by_doc(known, buckets)
 
     sent = docs.mapInArrow(send, PACKED).repartition("bucket")
-    return by_document(sent.mapInArrow(compare, "doc_id long, places array<int>"))
+    return by_document(sent.mapInArrow(compare, PACKED), "place")
+
+
+def received(batches: Iterator[pa.RecordBatch]) -> tuple[list[dict[str, np.ndarray]], dict[str, np.ndarray]]:
+    """All that was sent to a task: what is settled, and what is to be compared."""
+    known, rows = [], []
+    for batch in batches:
+        for done, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            if done:
+                known.append(unpack([packed]))
+            else:
+                rows.append(packed)
+    return known, unpack(rows)
+
+
+def by_doc(found: list[dict[str, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Packed rows of what was found, dealt by document."""
+    if found:
+        joined = {name: np.concatenate([f[name] for f in found]) for name in found[0]}
+        order = np.argsort(joined["doc"], kind="stable")
+        yield deal({name: a[order] for name, a in joined.items()}, joined["doc"][order].astype(np.uint64), buckets)
 
 
-def by_document(places: DataFrame) -> DataFrame:
-    """All places of a document in one row; there are no more of them than the document has symbols."""
-    return places.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+def by_document(packed: DataFrame, *names: str) -> DataFrame:
+    """``(doc_id, places)``: all places of a document in one row; there are no more of them than it has symbols."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, sent = received(batches)
+        if sent:
+            yield lists_by_doc(sent["doc"], *(sent[name] for name in names))
+
+    return packed.repartition("bucket").mapInArrow(collect, "doc_id long, places array<int>")
 
 
 def candidate_seeds(batch: pa.RecordBatch, kind: Symbols) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, Seeds]]:
@@ -199,13 +219,27 @@ def candidate_seeds(batch: pa.RecordBatch, kind: Symbols) -> Iterator[tuple[np.n
         yield ids[a:b], symbols, bounds, seeds[np.flatnonzero(wanted[seeds.anchor])]
 
 
-def runs(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """``(doc_id, places)`` with the windows at ``start`` as pairs of first window and number of windows."""
+def gathered(parts: Iterator[dict[str, np.ndarray]], least: int) -> Iterator[dict[str, np.ndarray]]:
+    """The same rows in groups of ``least`` or more."""
+    held: list[dict[str, np.ndarray]] = []
+    for part in parts:
+        held.append(part)
+        if sum(len(h["doc"]) for h in held) >= least:
+            yield {name: np.concatenate([h[name] for h in held]) for name in part}
+            held = []
+    if held:
+        yield {name: np.concatenate([h[name] for h in held]) for name in held[0]}
+
+
+def runs(doc: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
+    """The windows at ``start`` as runs: document, first window and number of windows."""
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
-    new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)])) if len(doc) else order
-    last = np.append(new[1:], len(doc)) - 1 if len(doc) else order
-    return lists_by_doc(doc[new], start[new], start[last] - start[new] + 1)
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(doc))[: len(first)] - 1
+    return {"doc": doc[first], "start": start[first].astype(np.int32), "count": (start[last] - start[first] + 1).astype(np.int32)}
 
 
 def covered(bounds: np.ndarray, lists: pa.ListArray, window: int) -> np.ndarray:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.anchors import (
-    MISSING, PACKED, Symbols, bucket_count, by_document, candidate_seeds, covered, deal, groups, repeated_anchors, runs, settled, texts_by_id, unpack,
+    GATHERED, MISSING, PACKED, Symbols, bucket_count, by_doc, by_document, candidate_seeds, covered, deal, gathered, received, repeated_anchors, runs,
+    settled, texts_by_id,
 )
 from parcelscope.llm.words import NOT_SPACE, find_words, ragged, shingle_hashes, slices, span_hashes, utf8
 
@@ -42,37 +43,39 @@ def _later(window: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray
     return later
 
 
+def _around_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The windows around each repeated anchor."""
+    for batch in batches:
+        for ids, words, bounds, seeds in candidate_seeds(batch, WORDS):
+            if len(seeds.gram):
+                place, text = ragged(seeds.first, seeds.count), np.repeat(seeds.text, seeds.count)
+                yield {
+                    "gram": np.repeat(seeds.gram, seeds.count), "window": shingle_hashes(words, WINDOW)[place],
+                    "doc": ids[text], "start": (place - bounds[text]).astype(np.int32),
+                }
+
+
 def _send(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, words, bounds, seeds in candidate_seeds(batch, WORDS):
-                if not len(seeds.gram):
-                    continue
-                place = ragged(seeds.first, seeds.count)
-                window = shingle_hashes(words, WINDOW)[place]
-                text = np.repeat(seeds.text, seeds.count)
-                doc, start, gram = ids[text], (place - bounds[text]).astype(np.int32), np.repeat(seeds.gram, seeds.count)
-                later = _later(window, doc, start)
-                if later.any():
-                    yield settled({"doc": doc[later], "start": start[later]})
-                yield deal({"window": window[~later], "doc": doc[~later], "start": start[~later]}, gram[~later], buckets)
+        for part in gathered(_around_seeds(batches), GATHERED):
+            gram = part.pop("gram")
+            later = _later(part["window"], part["doc"], part["start"])
+            if later.any():
+                yield settled(runs(part["doc"][later], part["start"][later]))
+            yield deal({name: a[~later] for name, a in part.items()}, gram[~later], buckets)
 
     return run
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for batch in batches:
-        for done, packed in zip(batch.column(1).to_pylist(), batch.column(2)):
-            if done:
-                known = unpack([packed.as_py()])
-                yield runs(known["doc"], known["start"])
-            else:
-                rows.append(packed.as_py())
-    if rows:
-        sent = unpack(rows)
-        later = _later(sent["window"], sent["doc"], sent["start"])
-        yield runs(sent["doc"][later], sent["start"][later])
+def _compare(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, sent = received(batches)
+        if sent:
+            later = _later(sent["window"], sent["doc"], sent["start"])
+            known.append(runs(sent["doc"][later], sent["start"][later]))
+        yield from by_doc(known, buckets)
+
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = texts_by_id(docs)
     buckets = bucket_count(docs)
     near = texts.join(repeated_anchors(texts, WORDS, buckets), "doc_id").select("doc_id", "text", "places")
-    repeats = by_document(near.mapInArrow(_send(buckets), PACKED).repartition("bucket").mapInArrow(_compare, "doc_id long, places array<int>"))
+    repeats = by_document(near.mapInArrow(_send(buckets), PACKED).repartition("bucket").mapInArrow(_compare(buckets), PACKED), "start", "count")
     joined = texts.join(repeats, "doc_id", "left").select("doc_id", "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
     cut = joined.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
     return cut.withColumn("doc_id", F.when(F.col("doc_id") != MISSING, F.col("doc_id")))

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.anchors import (
-    MISSING, PACKED, Symbols, bucket_count, by_document, candidate_seeds, covered, deal, groups, repeated_anchors, runs, settled, texts_by_id, unpack,
+    GATHERED, MISSING, PACKED, Symbols, bucket_count, by_doc, by_document, candidate_seeds, covered, deal, gathered, groups, received, repeated_anchors,
+    runs, settled, texts_by_id,
 )
-from parcelscope.llm.words import ragged, slices, span_hashes, utf8
+from parcelscope.llm.words import slices, span_hashes, utf8
 
 WINDOW, GRAM = 50, 20
 
@@ -55,58 +56,54 @@ def equal_windows(columns: np.ndarray, group: np.ndarray, window: int) -> Iterat
             yield column, order, common[:-1] < window
 
 
-def _send(buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = BYTES.reach + WINDOW - 1
-        for batch in batches:
-            for ids, data, bounds, seeds in candidate_seeds(batch, BYTES):
-                if not len(seeds.gram):
-                    continue
-                start = seeds.anchor - BYTES.reach + 1
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The bytes around each repeated anchor, aligned at the anchor."""
+    width = BYTES.reach + WINDOW - 1
+    for batch in batches:
+        for ids, data, bounds, seeds in candidate_seeds(batch, BYTES):
+            if len(seeds.gram):
+                start, end = seeds.anchor - BYTES.reach + 1, seeds.first + seeds.count + WINDOW - 1
                 place = start[:, None] + np.arange(width)
-                inside = (place >= seeds.first[:, None]) & (place < (seeds.first + seeds.count + WINDOW - 1)[:, None])
-                passage = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0).astype(np.uint8)
-                doc, first = ids[seeds.text], seeds.first - bounds[seeds.text]
-                whole = span_hashes(data, seeds.first, seeds.first + seeds.count + WINDOW - 1)
-                order, begins = groups(whole)
-                earliest = np.repeat(np.minimum.reduceat(doc[order], begins), np.diff(np.append(begins, len(order))))
-                later = np.zeros(len(order), bool)
-                later[order] = doc[order] > earliest
-                if later.any():
-                    yield settled({"doc": doc[later], "first": first[later], "count": seeds.count[later]})
-                rest = np.flatnonzero(~later)
-                arrays = {
-                    "gram": seeds.gram, "doc": doc, "first": first.astype(np.int32), "lead": (seeds.first - start).astype(np.uint8),
-                    "count": seeds.count.astype(np.uint8), "passage": passage,
+                inside = (place >= seeds.first[:, None]) & (place < end[:, None])
+                yield {
+                    "gram": seeds.gram, "doc": ids[seeds.text], "start": (seeds.first - bounds[seeds.text]).astype(np.int32),
+                    "lead": (seeds.first - start).astype(np.uint8), "count": seeds.count.astype(np.int32), "whole": span_hashes(data, seeds.first, end),
+                    "passage": np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0).astype(np.uint8),
                 }
-                yield deal({name: a[rest] for name, a in arrays.items()}, seeds.gram[rest], buckets)
+
+
+def _send(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in gathered(_passages(batches), GATHERED):
+            order, begins = groups(part.pop("whole"))
+            doc = part["doc"]
+            earliest = np.repeat(np.minimum.reduceat(doc[order], begins), np.diff(np.append(begins, len(order))))
+            later = np.zeros(len(order), bool)
+            later[order] = doc[order] > earliest
+            if later.any():
+                yield settled({name: part[name][later] for name in ("doc", "start", "count")})
+            yield deal({name: a[~later] for name, a in part.items()}, part["gram"][~later], buckets)
 
     return run
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for batch in batches:
-        for done, packed in zip(batch.column(1).to_pylist(), batch.column(2)):
-            if done:
-                known = unpack([packed.as_py()])
-                yield runs(np.repeat(known["doc"], known["count"]), ragged(known["first"], known["count"]))
-            else:
-                rows.append(packed.as_py())
-    if not rows:
-        return
-    sent = unpack(rows)
-    doc, lead, count = sent["doc"], sent["lead"].astype(np.int64), sent["count"].astype(np.int64)
-    found_doc, found_start = [], []
-    for column, order, new in equal_windows(np.ascontiguousarray(sent["passage"].T), sent["gram"], WINDOW):
-        real = (lead[order] <= column) & (column < lead[order] + count[order])
-        begins = np.flatnonzero(new)
-        docs = np.where(real, doc[order], np.iinfo(np.int64).max)
-        earliest = np.repeat(np.minimum.reduceat(docs, begins), np.diff(np.append(begins, len(order))))
-        later = order[real & (docs > earliest)]
-        found_doc.append(doc[later])
-        found_start.append(sent["first"][later] + column - lead[later])
-    yield runs(np.concatenate(found_doc), np.concatenate(found_start))
+def _compare(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, sent = received(batches)
+        if sent:
+            doc, lead, count = sent["doc"], sent["lead"].astype(np.int32), sent["count"]
+            found = []
+            for column, order, new in equal_windows(np.ascontiguousarray(sent.pop("passage").T), sent["gram"], WINDOW):
+                real = (lead[order] <= column) & (column < lead[order] + count[order])
+                begins = np.flatnonzero(new)
+                docs = np.where(real, doc[order], np.iinfo(np.int64).max)
+                earliest = np.repeat(np.minimum.reduceat(docs, begins), np.diff(np.append(begins, len(order))))
+                later = order[real & (docs > earliest)]
+                found.append((doc[later], sent["start"][later] + column - lead[later]))
+            known.append(runs(*(np.concatenate(x) for x in zip(*found))))
+        yield from by_doc(known, buckets)
+
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +136,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     texts = texts_by_id(docs)
     buckets = bucket_count(docs)
     near = texts.join(repeated_anchors(texts, BYTES, buckets), "doc_id").select("doc_id", "text", "places")
-    repeats = by_document(near.mapInArrow(_send(buckets), PACKED).repartition("bucket").mapInArrow(_compare, "doc_id long, places array<int>"))
+    repeats = by_document(near.mapInArrow(_send(buckets), PACKED).repartition("bucket").mapInArrow(_compare(buckets), PACKED), "start", "count")
     joined = texts.join(repeats, "doc_id", "left").select("doc_id", "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
     cut = joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cut.withColumn("doc_id", F.when(F.col("doc_id") != MISSING, F.col("doc_id")))
