@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.components import connected_components
 from parcelscope.llm.words import mix, shingle_hashes, word_hashes
-from parcelscope.llm.workspace import Workspace
+from parcelscope.llm.workspace import Workspace, sent_if_small
 
 SHINGLE = 5
 GROUPS, ROWS = 12, 2
 #: Similarity of a link, in hundredths.
 SIMILARITY = 75
-#: Pairs that one step may form for each row of its tables.
-PAIRS_PER_ROW = 2
+
+#: Pairs that the last step may look at for each row of the tables.
+PAIRS_PER_ROW = 16
+#: A set's sketch has a bit for each remainder of its hashes, set if an odd number of them have it. Sets that differ in ``n`` shingles differ in at most ``n`` bits.
+SKETCH = ("s0", "s1", "s2", "s3")
 
 _SEEDS = mix(np.arange(1, 2 * GROUPS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -62,17 +65,20 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = sizes > 0
             at = begins[:-1][some]
             low, high = np.zeros(last - first, np.uint64), np.zeros(last - first, np.uint64)
-            bands = np.zeros((last - first, 2 * GROUPS), np.uint64)
+            bands, sketch = np.zeros((last - first, 2 * GROUPS), np.uint64), np.zeros((len(SKETCH), last - first), np.uint64)
             if len(at):
                 low[some] = np.add.reduceat(shingles * (shingles | np.uint64(1)), at)
                 high[some] = np.add.reduceat(mix(shingles), at)
+                bit, word = np.uint64(1) << (shingles & np.uint64(63)), shingles >> np.uint64(6) & np.uint64(3)
+                for i in range(len(SKETCH)):
+                    sketch[i, some] = np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), at)
                 for i, seed in enumerate(_SEEDS):
                     least = np.minimum.reduceat((shingles ^ (seed >> np.uint64(7))) * seed, at)
                     bands[some, i // ROWS] = mix(bands[some, i // ROWS] + least)
             lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(x).view(np.int64).ravel()), GROUPS).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, last - first), pa.array(sizes), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), lists(bands[:, :GROUPS]), lists(bands[:, GROUPS:])],
-                ["doc_id", "n_shingles", "low", "high", "left", "right"],
+                [batch.column(0).slice(first, last - first), pa.array(sizes), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), lists(bands[:, :GROUPS]), lists(bands[:, GROUPS:]), *(pa.array(x.view(np.int64)) for x in sketch)],
+                ["doc_id", "n_shingles", "low", "high", "left", "right", *SKETCH],
             )
 
 
@@ -96,9 +102,10 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     Texts with equal shingle sets are one node, so a text copied a million times
     is compared once. In each table the smallest node of a bucket is compared
-    with the others; nodes that stay in other components meet again without it,
-    until no bucket holds two components. No pair within one component is formed
-    and none between components is left out.
+    with the others, which joins large groups. Nodes that stay in other
+    components meet again without it, until the pairs left between components are
+    no more than the tables have rows; those are compared all together. No pair
+    between components is left out.
 
     A missing or empty text has no shingles and links with nothing. Rows that
     share a ``doc_id`` are judged each by its own text. A missing ``doc_id``
@@ -108,9 +115,10 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     work = Workspace(spark, "near-duplicates")
     missing = F.lit(-(2**63))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), missing).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = work.keep(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, low long, high long, left array<long>, right array<long>"))
+    signed = work.keep(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, low long, high long, left array<long>, right array<long>, s0 long, s1 long, s2 long, s3 long"))
     same = ["n_shingles", "low", "high"]
-    nodes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"), F.min("left").alias("left"), F.min("right").alias("right"))
+    nodes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"), *(F.any_value(c).alias(c) for c in ("left", "right", *SKETCH)))
+    nodes = work.keep(nodes)
     components = _link(work, texts, nodes, similarity)
     groups = nodes.select(*same, "id").join(components, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     found = signed.select("doc_id", *same).join(groups, same, "left")
@@ -121,38 +129,41 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
 def _link(work: Workspace, texts: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """``(id, component)`` of the nodes that are linked with another."""
-    table = F.explode(F.sequence(F.lit(0), F.lit(GROUPS * GROUPS - 1)))
-    keys = nodes.select("id", "left", "right", table.alias("t")).select(
-        "id", F.xxhash64("t", F.col("left")[F.floor(F.col("t") / GROUPS).cast("int")], F.col("right")[F.col("t") % GROUPS]).alias("key")
-    )
+    tables = GROUPS * GROUPS
+    left, right = F.col("left")[F.floor(F.col("t") / GROUPS).cast("int")], F.col("right")[F.col("t") % GROUPS]
+    keys = nodes.select("id", "left", "right", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("t"))
+    keys = keys.select("id", F.xxhash64("t", left, right).alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest").select("key")
     rows = work.keep(keys.join(shared, "key").select("key", "id", F.col("id").alias("component")))
-    sets = work.keep(
-        texts.join(rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
-    )
+    most = nodes.count() * tables * PAIRS_PER_ROW
+    wanted = work.keep(rows.select(F.col("id").alias("doc_id")).distinct())
+    sets = work.keep(texts.join(sent_if_small(wanted), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
+    facts = ("n_shingles", *SKETCH)
+    known = nodes.join(wanted.toDF("id"), "id", "left_semi").groupBy("id").agg(*(F.any_value(c).alias(c) for c in facts))
+    rows = work.keep(rows.join(known, "id").select("key", "id", "component", *facts))
+    sided = lambda frame, side: frame.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", *facts)))
+
+    size_a, size_b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    bits = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+    possible = (100 * F.least(size_a, size_b) >= similarity * F.greatest(size_a, size_b)) & ((100 + similarity) * bits <= (100 - similarity) * (size_a + size_b))
     links = None
     while True:
-        buckets = rows.groupBy("key").agg(
-            F.min("id").alias("leader"), F.min_by("component", "id").alias("its"), F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("n")
-        ).where("one < other")
-        buckets = work.keep(buckets)
-        size = buckets.agg(F.sum("n"), F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()
-        if not size[0]:
+        open_ = rows.groupBy("key").agg(F.min("id").alias("leader"), F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("n"))
+        open_ = work.keep(open_.where("one < other").select("key", "leader", "n"))
+        pairs_left = open_.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
+        if not pairs_left:
             break
-        rest = rows.join(buckets, "key")
-        last = size[1] <= PAIRS_PER_ROW * size[0]
-        if last:  # so few that all pairs are no more work than a step
-            mate = rest.select("key", F.col("id").alias("a"), F.col("component").alias("its_a"))
-            pairs = rest.select("key", F.col("id").alias("b"), "component").join(mate, "key").where("a < b and its_a <> component")
-        else:
-            pairs = rest.where("id > leader and component <> its").select(F.col("leader").alias("a"), F.col("id").alias("b"))
-        found = _confirmed(pairs.select("a", "b").distinct(), sets, similarity)
+        last = links is not None and pairs_left <= most
+        rest = rows.join(open_, "key")
+        mates = rest if last else rest.where("id = leader")
+        pairs = sided(rest, "b").join(sided(mates, "a"), "key").where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & possible)
+        found = _confirmed(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), sets, similarity)
         links = work.keep(found if links is None else links.union(found))
         if last:
             break
-        named = connected_components(links, work)
-        rest = rest.where("id > leader").select("key", "id")
-        rows = work.keep(rest.join(named, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")))
+        named = connected_components(links, work).withColumnRenamed("component", "joined")
+        rest = rest.where("id > leader").join(named, "id", "left")
+        rows = work.keep(rest.select("key", "id", F.coalesce("joined", "id").alias("component"), *facts))
     if links is None:
         return nodes.select("id", F.col("id").alias("component")).limit(0)
     return connected_components(links, work)
