@@ -7,7 +7,7 @@ chi-squared test of even use, the number of runs of low and high characters, and
 the correlation of each character with the next.
 
 Short strings pass such tests by luck, and words of natural text can be long.
-So the score is judged against strings of the same length that are plain words,
+So the score is judged against plain words that are no longer than the string,
 and the Benjamini-Hochberg rule limits the share of false finds over all lengths.
 """
 
@@ -30,6 +30,8 @@ CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}()"
 FALSE_FINDS = 0.05
 #: Scores are told apart up to this many steps of a tenth.
 LEVELS = 1000
+#: Lengths are told apart in steps of eight characters, up to this many.
+BANDS = 16
 
 _HEX, _BASE32, _BASE62 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 _BASE64 = _BASE62 + "+/"
@@ -88,12 +90,15 @@ def randomness(strings: DataFrame, value: str) -> DataFrame:
 
 def _random_strings(candidates: DataFrame, work: Workspace, false_finds: float) -> DataFrame:
     """The candidates ``(doc_id, start, end, match)`` that are too random for plain words of their length."""
-    band = F.least(F.floor(F.length("match") / 8), F.lit(16)).cast("int")
+    band = F.least(F.floor(F.length("match") / 8), F.lit(BANDS)).cast("int")
     level = F.least(F.round(10 * F.col("score")), F.lit(LEVELS)).cast("int")
     scored = randomness(candidates, "match").select("row", "start", "end", band.alias("band"), level.alias("level"), F.rlike("match", F.lit("^[A-Za-z]?[a-z]+$")).alias("plain"))
     scored = work.keep(scored)
     # From here on there is a row for each length and score at most, whatever the number of strings.
     counts = scored.groupBy("band", "level").agg(F.sum(F.col("plain").cast("long")).alias("words"), F.sum((~F.col("plain")).cast("long")).alias("strings"))
+    # Shorter words pass the tests more easily, so they may stand in for longer ones.
+    longer = counts.select(F.explode(F.sequence("band", F.lit(BANDS))).alias("at"), "*")
+    counts = longer.groupBy(F.col("at").alias("band"), "level").agg(F.sum("words").alias("words"), F.sum(F.when(F.col("at") == F.col("band"), F.col("strings")).otherwise(0)).alias("strings"))
     up_to = Window.partitionBy("band").orderBy("level")
     p = (1 + F.sum("words").over(up_to)) / (1 + F.sum("words").over(Window.partitionBy("band")))
     by_p = Window.orderBy("p").rangeBetween(Window.unboundedPreceding, 0)
