@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exported time text is exactly 'YYYY-MM-DD HH:MM:SS'; anything else is treated as missing.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Mean Earth radius, in kilometres, used by the great-circle distance.
 EARTH_RADIUS_KM = 6371.0
@@ -64,7 +64,7 @@ def calendar_days(end: Column | str, start: Column | str) -> Column:
 def year_month(ts: Column | str) -> Column:
     """``'yyyy-MM'`` text of a timestamp, built from its fields (no time-zone conversion)."""
     c = _col(ts)
-    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
 def haversine_km(lat1: Column | str, lng1: Column | str, lat2: Column | str, lng2: Column | str) -> Column:

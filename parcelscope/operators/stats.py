@@ -220,7 +220,7 @@ def gaussian_kde(
     stats = (
         sums.join(spread, on=curve)
         .withColumn("_s", F.sqrt(F.try_divide(F.col("_ss"), (F.col("_n") - 1).cast("double"))))
-        .where((F.col("_n") >= 2) & (F.col("_s") > 0))
+        .where((F.col("_n") >= 2) & (F.col("_min") < F.col("_max")))
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
         .withColumn("_lo", F.col("_min") - cut * F.col("_h"))
         .withColumn("_step", (F.col("_max") + cut * F.col("_h") - F.col("_lo")) / F.lit(float(grid - 1)))

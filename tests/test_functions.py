@@ -76,3 +76,8 @@ def test_right_closed_bins(spark):
 def test_place_label(spark):
     df = spark.createDataFrame([("rio", 9.187, 42)], "name string, t double, n long")
     assert df.select(place_label("city", "name", "t", "n")).first()[0] == "city: rio | transit 9.2 d | 42 rows"
+
+
+def test_time_with_a_trailing_newline_is_missing(spark):
+    row = spark.range(1).select(parse_time(F.lit("2018-01-01 00:00:00\n")).alias("t"), year_month(F.lit(None).cast("timestamp_ntz")).alias("m")).first()
+    assert row.t is None and row.m is None
