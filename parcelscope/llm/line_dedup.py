@@ -19,6 +19,8 @@ from parcelscope.llm.workspace import Workspace, sent_if_small
 
 #: Jaccard similarity from which lines are repeats, in hundredths.
 SIMILARITY = 75
+#: Words of a line by which it first looks for an earlier one; any number finds the same repeats.
+RAREST = 3
 #: Stands for a missing id: the smallest of all.
 MISSING = -(2**63)
 
@@ -35,13 +37,54 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line", words.alias("words"))
 
 
-def _parities(words: str) -> list[Column]:
-    """Two 64-bit sketches of a set. Sets that differ in ``n`` words differ in at most ``n`` bits."""
-    flip = lambda half: F.aggregate(
-        words, F.lit(0).cast("long"),
-        lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", w.bitwiseAND(1).bitwiseXOR(half), F.shiftright(w, 1).bitwiseAND(63).cast("int"))),
-    )
-    return [flip(0).alias("low"), flip(1).alias("high")]
+def _parity(words: Column | str) -> Column:
+    """A 64-bit sketch of a set. Sets that differ in ``n`` words differ in at most ``n`` bits."""
+    one = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(one(w)))
+
+
+def _fine_parities(words: str) -> list[Column]:
+    """Four sketches, each of a quarter of the words: as :func:`_parity`, but four times as sharp."""
+    quarter = lambda i: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(3) == i)
+    return [_parity(quarter(i)).alias(f"bits{i}") for i in range(4)]
+
+
+def _differ_at_least(*sketches: str) -> Column:
+    return sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in sketches), F.lit(0))
+
+
+def _sided(frame: DataFrame, side: str, *shared: str) -> DataFrame:
+    return frame.select(*(F.col(c) if c in shared else F.col(c).alias(f"{c}_{side}") for c in frame.columns))
+
+
+def _candidates(earlier: DataFrame, later: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``(rank_a, rank_b)`` of sets that share a word of ``earlier`` and ``later``, ``a`` first, and may be similar enough."""
+    total = F.col("size_a") + F.col("size_b")
+    near_in_size = 100 * F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
+    shared_at_most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    possible = ((100 + similarity) * shared_at_most >= similarity * total) & ((100 + similarity) * _differ_at_least("bits") <= (100 - similarity) * total)
+    pairs = _sided(later, "b", "word").join(_sided(earlier, "a", "word"), "word")
+    return pairs.where((F.col("rank_a") < F.col("rank_b")) & near_in_size & possible).select("rank_a", "rank_b").distinct()
+
+
+def _confirmed(work: Workspace, texts: DataFrame, firsts: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
+    """``(rank)``: every ``b`` of the pairs whose full set is similar enough to that of an earlier ``a``."""
+    wanted = firsts.join(pairs.select(F.explode(F.array("rank_a", "rank_b")).alias("rank")).distinct(), "rank", "left_semi")
+    wanted = work.keep(wanted.select("rank", "set", "first.doc_id", "first.line"))
+    holders = texts.join(sent_if_small(work.keep(wanted.select("doc_id").distinct())), "doc_id", "left_semi")
+    sets = _lines(holders).withColumn("set", F.xxhash64("words")).join(sent_if_small(wanted), ["doc_id", "line", "set"])
+    sets = work.keep(sets.select("rank", "doc_id", "line", "words", F.size("words").alias("size"), *_fine_parities("words")).dropDuplicates(["rank"]))
+
+    sketches = sent_if_small(sets.drop("words"))
+    total = F.col("size_a") + F.col("size_b")
+    likely = pairs.join(_sided(sketches, "a"), "rank_a").join(_sided(sketches, "b"), "rank_b")
+    likely = likely.where((100 + similarity) * _differ_at_least("bits0", "bits1", "bits2", "bits3") <= (100 - similarity) * total)
+    likely = likely.where(F.struct("doc_id_a", "line_a") < F.struct("doc_id_b", "line_b")).select("rank_a", "rank_b")
+    words = sets.select("rank", "words")
+    both = likely.join(_sided(words, "a"), "rank_a").join(_sided(words, "b"), "rank_b")
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    alike = 100 * shared >= similarity * (F.size("words_a") + F.size("words_b") - shared)
+    return work.keep(both.where(alike).select(F.col("rank_b").alias("rank")).distinct())
 
 
 def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -52,38 +95,33 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     Lines without a word never match. A missing text is empty; a missing id
     counts as the smallest. Repeated rows don't cost each other anything.
     Documents without such lines have no row.
+
+    A line is a repeat as soon as one earlier line resembles it. So each line is
+    first compared with the earliest lines that hold its rarest words, which
+    settles nearly all of a large group of variants at a cost that grows with
+    their number. Only lines still open are then joined with all earlier ones.
     """
     work = Workspace(docs.sparkSession, "lines")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * similarity / 100).cast("int") + 1)
-    known = _lines(texts).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), *_parities("words"))
+    known = _lines(texts).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"))
     known = work.keep(known).where("size > 0")
-    sketch = ("size", "prefix", "low", "high")
-    firsts = work.keep(known.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"), *(F.any_value(c).alias(c) for c in sketch)))
-
-    tokens = firsts.select("set", "size", "low", "high", F.posexplode_outer("prefix").alias("at", "word"))
-    left, right = (tokens.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("set", "size", "low", "high", "at"))) for side in "ab")
-    total = F.col("size_a") + F.col("size_b")
-    shared_at_most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    differ_at_least = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b")))
-    smaller = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("set_a") < F.col("set_b")))
-    near_in_size = 100 * F.col("size_a") >= similarity * F.col("size_b")
-    possible = ((100 + similarity) * shared_at_most >= similarity * total) & ((100 + similarity) * differ_at_least <= (100 - similarity) * total)
-    pairs = work.keep(left.join(right, "word").where(smaller & near_in_size & possible).select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
-
-    wanted = firsts.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
-    wanted = work.keep(wanted.select("set", "first.doc_id", "first.line"))
-    holders = texts.join(sent_if_small(work.keep(wanted.select("doc_id").distinct())), "doc_id", "left_semi")
-    sets = work.keep(_lines(holders).withColumn("set", F.xxhash64("words")).join(sent_if_small(wanted), ["doc_id", "line", "set"], "left_semi").select("set", "words").distinct())
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    alike = work.keep(both.where(100 * shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
-
-    either = alike.union(alike.select("b", "a")).toDF("set", "other")
-    nearest = either.join(firsts.select(F.col("set").alias("other"), F.col("first").alias("near")), "other").groupBy("set").agg(F.min("near").alias("near"))
-    earliest = firsts.join(nearest, "set", "left").select("set", F.least("first", "near").alias("first"))
-    repeats = known.join(earliest, "set").where(F.struct("doc_id", "line") > F.col("first"))
+    place = F.struct("doc_id", "line")
+    firsts = known.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "bits")))
+    # One number that names a set and says where it stands in the order of first lines keeps the joined rows short.
+    firsts = work.keep(firsts.orderBy("first").withColumn("rank", F.monotonically_increasing_id()))
+
+    tokens = lambda sets, words: sets.select("rank", "size", "bits", F.posexplode(words).alias("at", "word"))
+    rarest = tokens(firsts, F.slice("prefix", 1, RAREST))
+    leaders = rarest.groupBy("word").agg(*(F.min_by(c, "rank").alias(c) for c in ("size", "bits", "at")), F.min("rank").alias("rank"))
+    settled = _confirmed(work, texts, firsts, work.keep(_candidates(leaders, rarest, similarity)), similarity)
+    still_open = firsts.join(sent_if_small(settled), "rank", "left_anti")
+    pairs = work.keep(_candidates(tokens(firsts, F.col("prefix")), tokens(still_open, F.col("prefix")), similarity))
+    settled = settled.union(_confirmed(work, texts, firsts, pairs, similarity)).withColumn("settled", F.lit(True))
+
+    repeated = firsts.select("rank", "set", "first", "n").join(settled, "rank", "left").where("settled or n > 1").drop("rank")
+    repeats = known.select("set", "doc_id", "line").join(repeated, "set").where(F.col("settled").isNotNull() | (place > F.col("first")))
     return repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 

@@ -78,6 +78,14 @@ def test_repeated_lines(spark):
     assert left == Counter(d for d, _ in rows)
 
 
+def test_large_group_of_line_variants(spark):
+    vary = lambda i: {f"{'w' * (j % 9 + 1)}{j}" for j in range(24) if j not in (i % 24, i // 24)} | {f"other{i % 7}"}
+    sets = [vary(i) for i in range(300)]
+    expected = [i for i, a in enumerate(sets) if any(100 * len(a & b) >= 75 * len(a | b) for b in sets[:i])]
+    frame = spark.createDataFrame([(i, " ".join(sorted(a))) for i, a in enumerate(sets)], SCHEMA)
+    assert sorted(r.doc_id for r in line_dedup.count_repeated_lines(frame).collect()) == expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (suffix_dedup.byte_digests, passage_dedup.passage_digests, near_dedup.near_duplicates, line_dedup.count_repeated_lines):
