@@ -50,11 +50,14 @@ def baseline(history: DataFrame) -> dict[str, float]:
     return {"threshold": float(threshold), "share": float(share)}
 
 
-def weekly_windows(mid: DataFrame, threshold: float, watermark: str = "60 days") -> DataFrame:
-    """Per arrival week: orders, orders over the threshold, their share and mean transit."""
+def weekly_windows(mid: DataFrame, threshold: float) -> DataFrame:
+    """Per arrival week: orders, orders over the threshold, their share and mean transit.
+
+    There is no watermark: the state is one row per week, so it stays small and
+    an order counts however late its row arrives.
+    """
     return (
         mid.withColumn("arrived_ts", F.col("arrived_ts").cast("timestamp"))
-        .withWatermark("arrived_ts", watermark)
         .groupBy(F.window("arrived_ts", "7 days").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("mid_orders"),

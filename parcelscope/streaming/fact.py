@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from parcelscope.plans.marts import fact_order
 from parcelscope.sources import SCHEMAS, Sources, TableStore, checkpoint_dir
@@ -80,8 +81,9 @@ class FactUpkeep:
         schema = SCHEMAS[table]
         if not self.fs.subfolders(path):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(path).where(F.col("bucket").isin(buckets))
-        return rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        # The schema is stated because a table without rows so far has no file to infer it from.
+        landed = StructType([*schema.fields, StructField("bucket", IntegerType())])
+        return self.spark.read.schema(landed).parquet(path).where(F.col("bucket").isin(buckets)).drop("bucket", "batch")
 
     def land(self, batch: DataFrame, epoch: int) -> None:
         for table in STREAMED:

@@ -7,9 +7,9 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from parcelscope.plans.marts import fact_order
+from parcelscope.plans.marts import fact_order, item_rollup, order_items_geo
 from parcelscope.sources import Sources
-from parcelscope.streaming.anomalies import delay_anomaly_detection
+from parcelscope.streaming.anomalies import delay_anomaly_detection, delivered_transit, mid_distance
 from parcelscope.streaming.counters import streaming_late_delivery_alerts, streaming_monthly_order_counts
 from parcelscope.streaming.fact import STREAM_FACT_COLUMNS, streaming_fact_order
 
@@ -80,3 +80,17 @@ def test_delay_anomalies_cover_every_mid_distance_order(spark, landing):
     assert all(0 <= w.flagged_orders <= w.mid_orders for w in weeks)
     starts = [w.window_start for w in weeks]
     assert len(starts) == len(set(starts))
+    sources = Sources(spark, landing)
+    distances = item_rollup(order_items_geo(sources)).select("order_id", "distance_km")
+    assert sum(w.mid_orders for w in weeks) == mid_distance(delivered_transit(sources.orders), distances).count()
+
+
+def test_streamed_fact_before_the_first_review(spark, landing, tmp_path):
+    for name in os.listdir(landing):
+        if name != "order_reviews.parquet":
+            os.symlink(os.path.join(landing, name), tmp_path / name)
+    reviews = Sources(spark, landing).table("order_reviews").limit(0)
+    reviews.write.parquet(str(tmp_path / "order_reviews.parquet"))
+    streamed = streaming_fact_order(spark, str(tmp_path), buckets=8)
+    batch = fact_order(Sources(spark, str(tmp_path))).select(*STREAM_FACT_COLUMNS)
+    assert streamed.count() == batch.count() > 0 and batch.exceptAll(streamed).count() == 0
