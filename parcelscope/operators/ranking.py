@@ -92,36 +92,32 @@ def average_ranks(df: DataFrame, value: str, keys: Sequence[str], name: str) ->
     return ranked.drop(POSITION, TOTAL).join(per_value, on=value, how="inner")
 
 
-def sampled_ntile(
-    df: DataFrame, order: Sequence[Column], k: int, name: str, sample_rows: int = 200_000, seed: int = 7
-) -> DataFrame:
-    """Approximate NTILE(k) from cut points taken on a bounded sample.
-
-    A sample of at most about ``sample_rows`` rows is ordered (in one task, its
-    size being bounded), the rows at the NTILE tile ends of the sample become
-    ``k - 1`` cut points, and each row's tile is one plus the number of cut
-    points it sorts after, compared as structs in ``order``. When the sample is
-    the whole input the tiles equal NTILE's. Scores never decrease along
-    ``order``. Descending keys must be given as negated columns.
+def approx_ntile(df: DataFrame, value: Column, keys: Sequence[Column], k: int, name: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate NTILE(k) by the numeric ``value``, at most one tile off and never decreasing with it.
+
+    The ``k - 1`` tile edges are sketch quantiles, merged across partitions, so
+    rows between edges need no ordering. Rows whose value is an edge may belong
+    to several tiles; only those are ordered, by the unique ``keys``, and take the
+    tile of their exact position. Null values come last. ``df`` is read several
+    times: pass a materialised table.
     """
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    keyed = df.withColumn("_key", key)
-    n = keyed.count()
-    fraction = min(1.0, sample_rows / n) if n else 1.0
-    sample = keyed.select("_key") if fraction >= 1.0 else keyed.select("_key").sample(fraction=fraction, seed=seed)
-    ranked = sample.withColumn("_r", F.row_number().over(Window.orderBy("_key")))
-    m = ranked.agg(F.max("_r")).collect()[0][0] or 0
-    if m == 0:
+    valued = df.withColumn("_value", F.coalesce(value.cast("double"), F.lit(float("inf"))))
+    edges = valued.agg(F.percentile_approx("_value", [i / k for i in range(1, k)], accuracy)).first()[0]
+    if not edges:
         return df.withColumn(name, F.lit(1))
-    q, rem = divmod(m, k)
-    ends = []
-    for t in range(1, k):
-        end = t * (q + 1) if t <= rem else rem * (q + 1) + (t - rem) * q
-        if 0 < end < m:
-            ends.append(end)
-    cuts = [r["_key"] for r in ranked.where(F.col("_r").isin(ends)).orderBy("_r").collect()]
-    tile = F.lit(1)
-    for cut in cuts:
-        literal = F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(cut)])
-        tile = tile + F.when(F.col("_key") > literal, 1).otherwise(0)
-    return keyed.withColumn(name, tile.cast("int")).drop("_key")
+    v, cuts = F.col("_value"), sorted(set(edges))
+    at_edge = v.isin(cuts)
+    lowest = sum((F.when(v > e, 1).otherwise(0) for e in edges), F.lit(1))
+    highest = sum((F.when(v >= e, 1).otherwise(0) for e in edges), F.lit(1))
+
+    counts = valued.agg(F.count("*"), *(f for c in cuts for f in (F.count_if(v < c), F.count_if(v == c)))).first()
+    shift, ordered = F.lit(0), 0
+    for i, cut in enumerate(cuts):
+        below, equal = counts[1 + 2 * i], counts[2 + 2 * i]
+        shift = F.when(v == cut, below - ordered).otherwise(shift)
+        ordered += equal
+    tied = global_positions(valued.where(at_edge), [v, *keys])
+    exact = ntile_of(F.col(POSITION) + shift, F.lit(counts[0]), k)
+    columns = [F.col(c) for c in df.columns]
+    between = valued.where(~at_edge).select(*columns, lowest.cast("int").alias(name))
+    return between.unionByName(tied.select(*columns, F.least(F.greatest(exact, lowest), highest).cast("int").alias(name)))

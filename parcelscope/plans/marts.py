@@ -32,8 +32,8 @@ from parcelscope.functions import (
     year_month,
 )
 from parcelscope.operators.geo import attach_point, with_distance, zip_centroids
-from parcelscope.operators.ranking import global_ntile, sampled_ntile
-from parcelscope.sources import TIME_COLUMNS, Sources, TableStore, publish_concurrently, with_parsed_times
+from parcelscope.operators.ranking import approx_ntile, global_ntile
+from parcelscope.sources import TIME_COLUMNS, Sources, TableStore, checkpoint_dir, publish_concurrently, with_parsed_times
 
 WINDOW_START = _dt.datetime(2017, 1, 1)
 WINDOW_END = _dt.datetime(2018, 7, 1)  # exclusive
@@ -255,11 +255,11 @@ def customer_rfm(fact: DataFrame, as_of: _dt.date = RFM_AS_OF, tiles: int = 10)
 
 
 def approx_rfm_scores(fact: DataFrame, as_of: _dt.date = RFM_AS_OF, tiles: int = 10) -> DataFrame:
-    """Recency and monetary scores from sampled cut points, for very large customer bases.
+    """Recency and monetary scores from approximate cut points, for very large customer bases.
 
     Same persons, recency, frequency and monetary as :func:`customer_rfm`; the
-    scores come from :func:`parcelscope.operators.ranking.sampled_ntile`, which
-    needs no global ordering of all persons (exact when the base fits the sample).
+    scores come from :func:`parcelscope.operators.ranking.approx_ntile`, which
+    orders only the persons whose value lies on a tile edge.
     """
     base = fact.where((F.col("order_status") == "delivered") & F.col("order_value").isNotNull())
     first = F.min(F.struct("order_purchase_ts", "order_id", "order_value")).getField("order_value")
@@ -268,9 +268,12 @@ def approx_rfm_scores(fact: DataFrame, as_of: _dt.date = RFM_AS_OF, tiles: int =
         F.countDistinct("order_id").alias("frequency"),
         first.alias("monetary"),
     )
-    uid = F.col("customer_unique_id")
-    people = sampled_ntile(people, [-F.col("recency"), uid], tiles, "r_score")
-    people = sampled_ntile(people, [F.col("monetary"), uid], tiles, "m_score")
+    # Each score reads the people several times.
+    checkpoint_dir(fact.sparkSession)
+    people = people.checkpoint(eager=True)
+    uid = [F.col("customer_unique_id")]
+    people = approx_ntile(people, -F.col("recency"), uid, tiles, "r_score")
+    people = approx_ntile(people, F.col("monetary"), uid, tiles, "m_score")
     return people.select("customer_unique_id", "recency", "frequency", "monetary", "r_score", "m_score")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from parcelscope.operators.ranking import average_ranks, global_ntile, global_positions, sampled_ntile
+from parcelscope.operators.ranking import approx_ntile, average_ranks, global_ntile, global_positions
 from parcelscope.operators.relational import pick_first, preview
 from parcelscope.operators.stats import (
     box_stats,
@@ -39,14 +39,28 @@ def test_global_positions_are_dense_and_ordered_across_partitions(spark):
     assert expected == list(range(1, 5001))
 
 
-def test_sampled_ntile_is_exact_when_the_sample_is_everything(spark):
+def test_approx_ntile_is_exact_when_the_edges_are(spark):
     rows = [(f"id{i:03d}", float(i % 17)) for i in range(200)]
     df = spark.createDataFrame(rows, "k string, v double")
-    ours = sampled_ntile(df, [F.col("v"), F.col("k")], 10, "tile")
+    ours = approx_ntile(df, F.col("v"), [F.col("k")], 10, "tile")
     builtin = df.withColumn("expected", F.ntile(10).over(Window.orderBy("v", "k")))
     assert ours.join(builtin, ["k", "v"]).where(F.col("tile") != F.col("expected")).count() == 0
 
 
+def test_approx_ntile_is_close_and_monotone_with_coarse_edges_and_a_frequent_value(spark):
+    df = spark.range(20_003).select(F.col("id").alias("k"), F.when(F.col("id") % 3 == 0, 500).otherwise(F.pmod(F.xxhash64("id"), F.lit(1000))).alias("v"))
+    ours = approx_ntile(df, F.col("v"), [F.col("k")], 10, "tile", accuracy=200)
+    both = ours.join(df.withColumn("exact", F.ntile(10).over(Window.orderBy("v", "k"))), ["k", "v"]).orderBy("v", "k").toPandas()
+    assert len(both) == 20_003 and (abs(both.tile - both.exact) <= 1).all()
+    assert both.tile.is_monotonic_increasing and set(both.tile) == set(range(1, 11))
+
+
+def test_approx_ntile_puts_missing_values_last(spark):
+    df = spark.createDataFrame([("a", None), ("b", 1.0), ("c", 2.0), ("d", None)], "k string, v double")
+    assert {r.k: r.tile for r in approx_ntile(df, F.col("v"), [F.col("k")], 2, "tile").collect()} == {"b": 1, "c": 1, "a": 2, "d": 2}
+    assert approx_ntile(df.limit(0), F.col("v"), [F.col("k")], 2, "tile").count() == 0
+
+
 def test_average_ranks_match_pandas(spark):
     x = [1.0, 2.0, 2.0, 3.0, 10.0, 2.0, 7.0, 7.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(x)], "id long, x double")
