@@ -6,6 +6,7 @@ in settings that are unset, so a cluster's own configuration wins.
 
 from __future__ import annotations
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -21,10 +22,15 @@ DEFAULTS = {
 
 
 def get_session(app_name: str = "parcelscope", master: str | None = None, **settings: str) -> SparkSession:
-    """Get or create a session with AQE on; explicit ``settings`` override the defaults."""
+    """Get or create a session; explicit ``settings`` win, and the defaults only fill in what nothing else sets."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULTS, **settings}.items():
+    if SparkSession.getActiveSession() is None:
+        # Starts the JVM, which knows the settings of spark-submit and spark-defaults.conf.
+        SparkContext._ensure_initialized()
+        given = SparkConf()
+        settings = {k: v for k, v in DEFAULTS.items() if not given.contains(k)} | settings
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

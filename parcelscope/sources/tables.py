@@ -8,7 +8,7 @@ publishes a newer one. Nothing is deleted: older versions stay available for
 rollback and are pruned by the storage's own retention policy.
 
 The root comes from the caller, else from the session setting
-``parcelscope.tables.root``, else from ``<spark.sql.warehouse.dir>/parcelscope``.
+``spark.parcelscope.tables.root``, else from ``<spark.sql.warehouse.dir>/parcelscope``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-ROOT_SETTING = "parcelscope.tables.root"
+ROOT_SETTING = "spark.parcelscope.tables.root"
 SUCCESS_MARKER = "_SUCCESS"
 
 

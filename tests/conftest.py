@@ -22,7 +22,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("parcelscope.tables.root", os.path.join(scratch, "tables"))
+        .config("spark.parcelscope.tables.root", os.path.join(scratch, "tables"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
