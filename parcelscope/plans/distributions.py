@@ -85,6 +85,8 @@ def column_profile(lines: DataFrame) -> DataFrame:
     counts = tagged.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in LINE_COLUMNS]
     )
+    names = lines.sparkSession.range(1).select(F.explode(F.array(F.lit("all"), F.lit("slow"))).alias("cohort"))
+    counts = names.join(counts, "cohort", "left").fillna(0)
     stacked = counts.unpivot(["cohort", "rows"], LINE_COLUMNS, "column_name", "non_null")
     declared = {f.name: f.dataType.simpleString() for f in lines.schema.fields}
     types = F.create_map(*[x for c in LINE_COLUMNS for x in (F.lit(c), F.lit(declared[c]))])

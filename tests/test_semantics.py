@@ -3,10 +3,13 @@
 All ids, names and values below are made up for the tests.
 """
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from parcelscope.plans import analysis, marts, quality, reports
+from parcelscope.plans import analysis, distributions, marts, quality, reports
+from parcelscope.sources import Sources
 from tests.conftest import make_sources
 
 CUSTOMERS = [
@@ -158,3 +161,9 @@ def test_checks_on_an_empty_fact_return_zeros(spark, src):
     empty = marts.fact_order(src).limit(0)
     r = quality.check_fact_outliers(empty).first()
     assert (r.bad_transit, r.null_purchase_ts, r.null_approval) == (0, 0, 0)
+
+
+def test_column_profile_lists_the_slow_cohort_without_slow_rows(spark, data_dir):
+    lines = analysis.analysis_lines(Sources(spark, os.path.join(data_dir, "sf0.001"))).where("deliver < 30")
+    slow = distributions.column_profile(lines).where("cohort = 'slow'").collect()
+    assert len(slow) == len(analysis.LINE_COLUMNS) and all(r.rows == r.non_null == 0 for r in slow)
