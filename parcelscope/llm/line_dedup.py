@@ -134,7 +134,9 @@ def count_repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with all their columns, and ``text`` without the lines that resemble an earlier one."""
     gone = repeated_lines(docs).toDF("_doc", "_lines")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
+    # Takes the lines left by their numbers, so that a text of very many lines costs no more than its length.
+    left = F.array_except(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), "_lines")
+    kept = F.transform(F.array(F.split("text", "\n")), lambda lines: F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
     joined = docs.join(gone, F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)) == F.col("_doc"), "left")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept[0])
     return joined.withColumn("text", text).drop("_doc", "_lines")
