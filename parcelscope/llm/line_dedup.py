@@ -30,11 +30,14 @@ def _rare_first(word: Column) -> Column:
     return F.shiftleft((127 - F.least(F.length(word), F.lit(127))).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """``(doc_id, line, words)``: the distinct words of every line that has any, rare ones first."""
-    lines = texts.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
-    words = F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("text", " "), ""), _rare_first)))
-    return lines.select("doc_id", "line", words.alias("words"))
+def _split_lines(texts: DataFrame) -> DataFrame:
+    """``(doc_id, line, text)``: every line by its number."""
+    return texts.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
+
+
+def _words() -> Column:
+    """The distinct words of ``text``, rare ones first."""
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("text", " "), ""), _rare_first)))
 
 
 def _parity(words: Column | str) -> Column:
@@ -72,7 +75,9 @@ def _confirmed(work: Workspace, texts: DataFrame, firsts: DataFrame, pairs: Data
     wanted = firsts.join(pairs.select(F.explode(F.array("rank_a", "rank_b")).alias("rank")).distinct(), "rank", "left_semi")
     wanted = work.keep(wanted.select("rank", "set", "first.doc_id", "first.line"))
     holders = texts.join(sent_if_small(work.keep(wanted.select("doc_id").distinct())), "doc_id", "left_semi")
-    sets = _lines(holders).withColumn("set", F.xxhash64("words")).join(sent_if_small(wanted), ["doc_id", "line", "set"])
+    # Lines are chosen by number before their words are taken. Rows that share an id may differ in that line, so the set decides.
+    lines = _split_lines(holders).join(sent_if_small(wanted), ["doc_id", "line"])
+    sets = lines.withColumn("words", _words()).where(F.xxhash64("words") == F.col("set"))
     sets = work.keep(sets.select("rank", "doc_id", "line", "words", F.size("words").alias("size"), *_fine_parities("words")).dropDuplicates(["rank"]))
 
     sketches = sent_if_small(sets.drop("words"))
@@ -105,7 +110,7 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * similarity / 100).cast("int") + 1)
-    known = _lines(texts).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"))
+    known = _split_lines(texts).withColumn("words", _words()).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"))
     known = work.keep(known).where("size > 0")
     place = F.struct("doc_id", "line")
     firsts = known.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "bits")))
