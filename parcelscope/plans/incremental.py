@@ -3,23 +3,27 @@
 Next to the fact, a small table keeps one fingerprint per purchase month and
 source (orders, items, reviews): the row count and an order-independent sum of
 row hashes (``xxhash64`` of every column, summed as a decimal so it never
-overflows). A refresh recomputes the fingerprints from the current exports in
-one aggregation pass per source, compares them with the stored ones, rebuilds
-the fact only for months whose fingerprint changed (the purchase-window text
-filter and the month filter reach the scans) and replaces just those month
+overflows). An order's hash covers its buyer and an item's its seller, each with
+the geolocation rows of its zip prefix.
+
+A refresh recomputes the fingerprints from the current exports in one pass per
+source, compares them with the stored ones, rebuilds the fact only for months
+whose fingerprint changed and replaces just those month
 partitions. Months that disappeared entirely trigger a full rebuild, since an
 emptied partition cannot be replaced by rows. The fingerprints record the fact
-version they describe; if another job has since published a new version of
-the fact, the refresh starts over with a full rebuild.
+version they describe. If another job has since published a new version, the
+refresh computes the fact once and replaces the months whose rows differ.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.functions import year_month
-from parcelscope.plans.marts import WINDOW_END, WINDOW_START, fact_order, purchases_between
+from parcelscope.plans.marts import WINDOW_END, WINDOW_START, fact_order, publish_fact, purchases_between
 from parcelscope.sources import Sources, TableStore, checkpoint_dir
 from parcelscope.sources.schemas import SCHEMAS
 
@@ -32,26 +36,45 @@ def _row_hash(table: str, alias: str) -> F.Column:
     return F.xxhash64(*cols).cast("decimal(38,0)")
 
 
+def _located(sources: Sources, table: str, key: str, zip_code: str) -> DataFrame:
+    """``(key, party)``: a hash of each buyer's or seller's row and of the geolocation rows of its zip prefix."""
+    places = sources.geolocation.alias("g").groupBy(F.col("geolocation_zip_code_prefix").alias("zip"))
+    places = places.agg(F.sum(_row_hash("geolocation", "g")).alias("place"))
+    rows = sources.table(table).alias("p").select(key, F.col(zip_code).alias("zip"), _row_hash(table, "p").alias("own"))
+    return rows.join(places, "zip", "left").select(key, F.xxhash64("own", "place").alias("party"))
+
+
 def month_fingerprints(sources: Sources) -> DataFrame:
     """Per purchase month in the window: count and hash sum of its orders, items and reviews."""
     orders = purchases_between(sources.orders, WINDOW_START, WINDOW_END).select(
         "order_id", year_month("order_purchase_timestamp").alias("order_ym")
     )
-    raw_orders = sources.orders.alias("o").join(orders, "order_id").select(
-        "order_ym", _row_hash("shop_orders", "o").alias("h")
+    buyers = _located(sources, "customers", "customer_id", "customer_zip_code_prefix")
+    sellers = _located(sources, "sellers", "seller_id", "seller_zip_code_prefix")
+    with_party = lambda table, alias: F.xxhash64(_row_hash(table, alias), "party").cast("decimal(38,0)").alias("h")
+    rows = {
+        "orders": sources.orders.alias("o").join(orders, "order_id").join(buyers, "customer_id", "left")
+        .select("order_ym", with_party("shop_orders", "o")),
+        "items": sources.items.alias("i").join(orders, "order_id").join(sellers, "seller_id", "left")
+        .select("order_ym", with_party("order_items", "i")),
+        "reviews": sources.reviews.alias("r").join(orders, "order_id")
+        .select("order_ym", _row_hash("order_reviews", "r").alias("h")),
+    }
+    return reduce(DataFrame.unionByName, (_summed(df, name) for name, df in rows.items()))
+
+
+def _summed(rows: DataFrame, source: str) -> DataFrame:
+    """Count and hash sum per month of ``(order_ym, h)``."""
+    return rows.groupBy("order_ym").agg(
+        F.lit(source).alias("source"), F.count(F.lit(1)).alias("rows"), F.sum("h").alias("hash_sum")
     )
-    items = sources.items.alias("i").join(orders, "order_id").select("order_ym", _row_hash("order_items", "i").alias("h"))
-    reviews = sources.reviews.alias("r").join(orders, "order_id").select(
-        "order_ym", _row_hash("order_reviews", "r").alias("h")
-    )
-    parts = []
-    for name, df in (("orders", raw_orders), ("items", items), ("reviews", reviews)):
-        parts.append(
-            df.groupBy("order_ym").agg(
-                F.lit(name).alias("source"), F.count(F.lit(1)).alias("rows"), F.sum("h").alias("hash_sum")
-            )
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _content(fact: DataFrame, columns: list[str]) -> DataFrame:
+    """Count and hash sum per month of the fact's own rows; fractions count to six places."""
+    fractions = {name for name, kind in fact.dtypes if kind == "double"}
+    values = [F.round(c, 6) if c in fractions else F.col(c) for c in columns]
+    return _summed(fact.select("order_ym", F.xxhash64(*values).cast("decimal(38,0)").alias("h")), "fact")
 
 
 def changed_months(current: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,8 +95,8 @@ def _record(store: TableStore, fingerprints: DataFrame) -> None:
     store.publish(FINGERPRINTS, stamped.coalesce(1))
 
 
-def _rebuild(sources: Sources, store: TableStore, fingerprints: DataFrame) -> DataFrame:
-    fact = store.publish(FACT, fact_order(sources).hint("rebalance", "order_ym"), partition_by=["order_ym"])
+def _rebuild(rows: DataFrame, store: TableStore, fingerprints: DataFrame) -> DataFrame:
+    fact = publish_fact(store, rows)
     _record(store, fingerprints)
     return fact.groupBy("order_ym").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -98,17 +121,28 @@ def refresh_fact(sources: Sources, store: TableStore) -> DataFrame:
     checkpoint_dir(spark)
     fingerprints = month_fingerprints(sources).checkpoint(eager=True)
     stored = _stored_fingerprints(store)
+    fresh = fact_order(sources)
+    if stored is None and not store.exists(FACT):
+        return _rebuild(fresh, store, fingerprints)
+    published = store.read(FACT)
     if stored is None:
-        return _rebuild(sources, store, fingerprints)
+        fresh = fresh.checkpoint(eager=True)
+        if set(fresh.columns) != set(published.columns):
+            return _rebuild(fresh, store, fingerprints)
+        changed = changed_months(_content(fresh, fresh.columns), _content(published, fresh.columns))
+    else:
+        changed = changed_months(fingerprints, stored)
     # One row per month at most: the list of months to rebuild.
-    months = [r.order_ym for r in changed_months(fingerprints, stored).collect()]
+    months = [r.order_ym for r in changed.collect()]
     if not months:
+        if stored is None:
+            _record(store, fingerprints)
         return spark.createDataFrame([], "order_ym string, row_count bigint")
-    stored_months = {r.order_ym for r in store.read(FACT).select("order_ym").distinct().collect()}
-    live_months = {r.order_ym for r in fingerprints.where(F.col("source") == "orders").select("order_ym").collect()}
-    if stored_months - live_months:
-        return _rebuild(sources, store, fingerprints)
-    rebuilt = fact_order(sources).where(F.col("order_ym").isin(months))
+    stored_months = {r.order_ym for r in published.select("order_ym").distinct().collect()}
+    live = fresh if stored is None else fingerprints.where(F.col("source") == "orders")
+    if stored_months - {r.order_ym for r in live.select("order_ym").distinct().collect()}:
+        return _rebuild(fresh, store, fingerprints)
+    rebuilt = fresh.where(F.col("order_ym").isin(months))
     fact = store.replace_partitions(FACT, rebuilt.hint("rebalance", "order_ym"), ["order_ym"])
     _record(store, fingerprints)
     return fact.where(F.col("order_ym").isin(months)).groupBy("order_ym").agg(
@@ -117,5 +151,5 @@ def refresh_fact(sources: Sources, store: TableStore) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Job: replace only the fact's month partitions whose orders, items or reviews changed."""
+    """Job: replace only the fact's month partitions whose orders, items, reviews, buyers or sellers changed."""
     return refresh_fact(Sources(spark, source_dir), TableStore(spark))

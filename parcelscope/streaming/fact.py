@@ -15,7 +15,9 @@ tags each row with its table and unions them. For every micro-batch:
    static buyers, sellers and geolocation;
 4. only the month partitions holding those orders are read (pruned by a
    literal month list) and rewritten: their other rows are kept and the
-   touched orders' rows replaced.
+   touched orders' rows replaced. The new months are first written whole to a
+   folder of the batch. A batch replayed after a stop in the middle of the
+   replacement puts those in place, so no order of a half-replaced month is lost.
 
 Late rows (a second review, an extra item, an order arriving after its items)
 simply touch their order again, so nothing is dropped. Progress is in the
@@ -30,7 +32,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from parcelscope.plans.marts import fact_order
 from parcelscope.sources import SCHEMAS, Sources, TableStore, checkpoint_dir
-from parcelscope.sources.tables import _FileSystem
+from parcelscope.sources.tables import SUCCESS_MARKER, _FileSystem
 from parcelscope.streaming.sources import stream_home, stream_table
 
 STREAMED = ("shop_orders", "order_items", "order_reviews")
@@ -96,6 +98,10 @@ class FactUpkeep:
             )
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
+        prepared = f"{self.home}/months/batch={epoch}"
+        if self.fs.exists(f"{prepared}/{SUCCESS_MARKER}"):
+            self.store.replace_partitions(FACT_TABLE, self.spark.read.parquet(prepared), ["order_ym"])
+            return
         self.land(batch, epoch)
         touched = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
         # At most LANDING_BUCKETS values.
@@ -117,9 +123,8 @@ class FactUpkeep:
             current = self.store.read(FACT_TABLE)
             kept = current.where(F.col("order_ym").isin(months)).join(touched, "order_id", "left_anti")
             content = kept.unionByName(fresh.select(*current.columns))
-            # The partitions being replaced are read above: materialise first.
-            content = content.checkpoint(eager=True)
-            self.store.replace_partitions(FACT_TABLE, content, ["order_ym"])
+            content.write.mode("overwrite").parquet(prepared)
+            self.store.replace_partitions(FACT_TABLE, self.spark.read.schema(content.schema).parquet(prepared), ["order_ym"])
         else:
             self.store.publish(FACT_TABLE, fresh, partition_by=["order_ym"])
 

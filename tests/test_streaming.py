@@ -1,5 +1,6 @@
 """Streaming jobs fed file by file, with rows arriving late and out of order."""
 
+import glob
 import os
 import shutil
 import tempfile
@@ -11,7 +12,7 @@ from parcelscope.plans.marts import fact_order, item_rollup, order_items_geo
 from parcelscope.sources import Sources
 from parcelscope.streaming.anomalies import delay_anomaly_detection, delivered_transit, mid_distance
 from parcelscope.streaming.counters import streaming_late_delivery_alerts, streaming_monthly_order_counts
-from parcelscope.streaming.fact import STREAM_FACT_COLUMNS, streaming_fact_order
+from parcelscope.streaming.fact import STREAM_FACT_COLUMNS, FactUpkeep, streaming_fact_order, tagged_union
 
 STREAMED = ("shop_orders", "order_items", "order_reviews")
 STATIC = ("customers", "sellers", "geolocation", "products", "category_translation", "order_payments")
@@ -94,3 +95,26 @@ def test_streamed_fact_before_the_first_review(spark, landing, tmp_path):
     streamed = streaming_fact_order(spark, str(tmp_path), buckets=8)
     batch = fact_order(Sources(spark, str(tmp_path))).select(*STREAM_FACT_COLUMNS)
     assert streamed.count() == batch.count() > 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_replayed_batch_restores_a_half_replaced_month(spark, landing, tmp_path, monkeypatch):
+    upkeep = FactUpkeep(spark, landing, str(tmp_path), buckets=4)
+    sources = Sources(spark, landing)
+    tables = {t: sources.table(t) for t in STREAMED}
+    upkeep.apply(tagged_union({t: df.where("order_id < '8'") for t, df in tables.items()}), 0)
+    touched = tagged_union({t: df.where("order_id >= '8'") for t, df in tables.items()})
+    replace = upkeep.store.replace_partitions
+
+    def stopped(name, rows, by):
+        # As a stop after the old month went and before the new one came.
+        shutil.rmtree(glob.glob(f"{upkeep.store.current_path(name)}/order_ym=*")[0])
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(upkeep.store, "replace_partitions", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        upkeep.apply(touched, 1)
+    monkeypatch.setattr(upkeep.store, "replace_partitions", replace)
+    upkeep.apply(touched, 1)
+    full = fact_order(sources)
+    current = upkeep.fact().select(*full.columns)
+    assert full.count() == current.count() > 0 and full.exceptAll(current).count() == 0

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from parcelscope.plans.incremental import refresh_fact
-from parcelscope.plans.marts import fact_order
+from parcelscope.plans.marts import fact_order, publish_fact
 from parcelscope.sources import Sources, TableStore
 from parcelscope.sources.ingest import ingest_tables
 from tests.conftest import make_sources
@@ -61,6 +61,24 @@ def test_incremental_refresh_matches_full_build(spark, data_dir, tmp_path):
     assert full.exceptAll(current).count() == 0 and current.exceptAll(full).count() == 0
 
 
+def test_refresh_after_a_full_build_replaces_only_what_changed(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    store = TableStore(spark, str(tmp_path / "tables"))
+    publish_fact(store, fact_order(Sources(spark, folder)))
+    assert refresh_fact(Sources(spark, folder), store).count() == 0
+    assert refresh_fact(Sources(spark, folder), store).count() == 0
+    # One buyer gets another identity: only the month of their order is replaced.
+    buyer = store.read("fact_order").orderBy("order_id").first()
+    moved = Sources(spark, folder)
+    order = moved.orders.where(F.col("order_id") == buyer.order_id).first()
+    new_identity = F.when(F.col("customer_id") == order.customer_id, F.lit("someone-else")).otherwise(F.col("customer_unique_id"))
+    moved.override("customers", moved.customers.withColumn("customer_unique_id", new_identity))
+    assert [r.order_ym for r in refresh_fact(moved, store).collect()] == [buyer.order_ym]
+    full = fact_order(moved)
+    current = store.read("fact_order").select(*full.columns)
+    assert full.exceptAll(current).count() == 0 and current.exceptAll(full).count() == 0
+
+
 def test_csv_exports_give_the_same_fact_and_lines(spark, data_dir, tmp_path):
     from parcelscope.plans import analysis
     from parcelscope.sources import TABLES
