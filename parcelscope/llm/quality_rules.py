@@ -1,11 +1,15 @@
 """Document quality rules whose thresholds carry a guarantee: few good documents are rejected in any stratum.
 
 Each rule rejects documents in which some share, such as that of symbols, is too
-high. Its cutoff per stratum is learnt from labelled documents. Cutoffs are tried
-from the mildest on, and one is admitted only while an exact binomial test shows
-that it rejects no more than the allowed share of good documents. The first
-failure ends the search, so the order itself guards against the many cutoffs;
-the error rate is divided among the rules and strata.
+high. Its cutoff per stratum is learnt from labelled documents. The cutoffs of
+all rules are lowered in one order of steps, and a step is admitted only while an
+exact binomial test shows that all rules together reject no more than the
+allowed share of good documents. The first failure ends the search, so the order
+itself guards against the many cutoffs; only the strata divide the error rate.
+
+That holds as long as the good documents that are tested have no part in the
+order. It comes from the stratum's other documents: cutoffs go first where poor
+documents are the largest part of what is rejected.
 """
 
 from __future__ import annotations
@@ -29,6 +33,12 @@ MIN_WORDS, MAX_REPEATED = 50, 50
 FALSE_REJECTION, ERROR = 0.02, 0.05
 #: Cutoffs tried for each rule, evenly from 0 to 1.
 LEVELS = 200
+#: Where good documents are plenty, one in so many helps to order the cutoffs instead of testing them.
+SCOUTS = 5
+#: Documents without a poor one that are added to all that a cutoff rejects when cutoffs are ordered, so that one or two poor ones don't come first.
+EVIDENCE = 10
+#: Stands for the step of a level that no step rejects.
+NEVER = 2**31 - 1
 
 #: Rules by name: the count and what it is a share of.
 RULES = {
@@ -122,17 +132,44 @@ def at_most(k: int, n: int, p: float) -> float:
     return min(1.0, total)
 
 
+def _order(rows: pd.DataFrame, risk: float, error: float) -> pd.DataFrame:
+    """The step at which each level of each rule is first rejected in one stratum, and whether scouts are tested too.
+
+    A rule's next cutoff is the one that adds most poor documents for each
+    document rejected; on the way to it every level is a step of its own.
+    """
+    of = lambda part: [np.bincount(r["level"], r[part], LEVELS + 1)[:0:-1].cumsum() for r in (rows[rows["rule"] == rule] for rule in RULES)]
+    poor, unknown, scouts, good = of("poor"), of("unknown"), of("scouts"), rows.loc[rows["rule"] == next(iter(RULES)), ["scouts", "good"]].to_numpy().sum()
+    # Scouts are good documents that help with the order, where the others are plenty for the test.
+    spare = at_most(0, int(good) // 2, risk) <= error
+    every = [p + u + s * spare for p, u, s in zip(poor, unknown, scouts)]
+    steps, at, step = np.full((len(RULES), LEVELS + 1), NEVER), [0] * len(RULES), 0
+    while True:
+        best = (0.0, 0, 0)
+        for i in range(len(RULES)):
+            p, e = (np.concatenate([[0], x[i]]) for x in (poor, every))
+            worth = (p[at[i] + 1 :] - p[at[i]]) / (e[at[i] + 1 :] - e[at[i]] + EVIDENCE)
+            if len(worth) and worth.max() > best[0]:
+                best = (worth.max(), i, at[i] + 1 + int(worth.argmax()))
+        if not best[0]:
+            break
+        _, i, to = best
+        steps[i, LEVELS + 1 - np.arange(at[i] + 1, to + 1)] = np.arange(step, step + to - at[i])
+        step, at[i] = step + to - at[i], to
+    return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], "spare": [spare], **{rule: [steps[i].tolist()] for i, rule in enumerate(RULES)}})
+
+
 def _choose(rows: pd.DataFrame, risk: float, error: float) -> pd.DataFrame:
-    """The cutoff of one rule in one stratum: of those admitted, the mildest with the most poor documents rejected beyond good ones."""
-    rows = rows.sort_values("level", ascending=False)
+    """The last step to take in one stratum: of those admitted, the first with the most poor documents rejected beyond good ones."""
+    rows = rows.sort_values("step")
     good, poor = rows["good"].cumsum().tolist(), rows["poor"].cumsum().tolist()
-    cutoff, best = None, 0
-    for level, k, hits in zip(rows["level"].tolist(), good, poor):
-        if level == 0 or at_most(k, good[-1], risk) > error:
+    last, best = -1, 0
+    for step, k, hits in zip(rows["step"].tolist(), good, poor):
+        if step == NEVER or at_most(k, good[-1], risk) > error:
             break
         if hits - k > best:
-            cutoff, best = level, hits - k
-    return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], "rule": rows["rule"].iloc[:1], "cutoff": [cutoff]})
+            last, best = step, hits - k
+    return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], "last": [last]})
 
 
 def _level(rule: str) -> F.Column:
@@ -144,18 +181,29 @@ def thresholds(measured: DataFrame, labels: DataFrame, false_rejection: float =
     """``(stratum, <rule>...)``: the admitted cutoff of each rule, in ``1 / LEVELS``; missing where none is.
 
     All labelled documents count. Only the number of documents at each level of
-    each rule leaves a partition, whatever the size of a stratum.
+    each rule, and at each step, leaves a partition, whatever the size of a stratum.
     """
-    levels = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), _level(r).alias("level")) for r in RULES)))
+    work = Workspace(measured.sparkSession, "thresholds")
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    counts = (
-        measured.where(~base_failed()).join(known, "doc_id").select("stratum", "quality", levels.alias("at")).groupBy("stratum", "at.rule", "at.level")
-        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("poor"))
-    )
+    scout = F.crc32(F.col("doc_id").cast("string").cast("binary")) % SCOUTS == 0
+    part = F.when(F.col("quality").isNull(), "unknown").when(F.col("quality") == 0, "poor").when(scout, "scouts").otherwise("good")
+    rows = measured.where(~base_failed()).join(known, "doc_id", "left").select("stratum", part.alias("part"), *(_level(r).alias(r) for r in RULES))
+    rows = work.keep(rows.groupBy("stratum", "part", *RULES).agg(F.count("*").alias("n")))
+    count = lambda *parts: F.sum(F.when(F.col("part").isin(*parts), F.col("n")).otherwise(0))
+
     strata = max(1, measured.agg(F.count_distinct("stratum")).first()[0])
-    risk, chance = false_rejection / len(RULES), error / (len(RULES) * strata)
-    chosen = counts.groupBy("stratum", "rule").applyInPandas(lambda rows: _choose(rows, risk, chance), "stratum string, rule string, cutoff int")
-    return chosen.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
+    chance = error / strata
+    levels = rows.select("stratum", "part", "n", F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.col(r).alias("level")) for r in RULES))).alias("at"))
+    counts = levels.groupBy("stratum", "at.rule", "at.level").agg(*(count(p).alias(p) for p in ("poor", "unknown", "scouts", "good")))
+    schema = "stratum string, spare boolean, " + ", ".join(f"{r} array<int>" for r in RULES)
+    orders = work.keep(counts.groupBy("stratum").applyInPandas(lambda rows: _order(rows, false_rejection, chance), schema))
+
+    tested = rows.where("part <> 'unknown'").join(orders.select("stratum", "spare", *(F.col(r).alias(f"{r}_steps") for r in RULES)), "stratum")
+    tested = tested.where("part <> 'scouts' or not spare").withColumn("step", F.least(*(F.get(f"{r}_steps", F.col(r)) for r in RULES)))
+    steps = tested.groupBy("stratum", "step").agg(count("good", "scouts").alias("good"), count("poor").alias("poor"))
+    chosen = steps.groupBy("stratum").applyInPandas(lambda rows: _choose(rows, false_rejection, chance), "stratum string, last int")
+    lowest = lambda rule: F.array_min(F.filter(F.transform(rule, lambda step, level: F.when(step <= F.col("last"), level)), lambda level: level.isNotNull()))
+    return orders.join(chosen, "stratum").select("stratum", *(lowest(r).alias(r) for r in RULES))
 
 
 def base_failed() -> F.Column:

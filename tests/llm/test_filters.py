@@ -58,6 +58,16 @@ def test_quality_counts_and_guarantee(spark):
     assert few[5000]  # too few labels to prove a cutoff
 
 
+def test_quality_cutoffs_in_small_strata(spark):
+    langs = ["de", "en", "es", "fr"]
+    words = lambda i, tail: " ".join(f"{'W' if (i + j) % 9 == 0 else 'w'}{i}x{j}{tail}" for j in range(60))
+    rows = [(i, words(i, "***" if i % 10 == 0 else ""), langs[i // 10 % 4]) for i in range(1200)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", lang string")
+    for share in (1, 9):  # all documents labelled, or nearly all
+        labels = docs.where(f"{share} = 1 or doc_id % 90 > 0").selectExpr("doc_id", "cast(doc_id % 10 > 0 as int) AS quality")
+        assert {r.doc_id for r in quality_rules.judge(docs, labels).where("not kept").collect()} == {i for i in range(0, 1200, 10)}
+
+
 def test_binomial_tail():
     assert abs(quality_rules.at_most(1, 3, 0.5) - 0.5) < 1e-12
     assert quality_rules.at_most(3, 3, 0.1) == 1.0
