@@ -7,15 +7,18 @@ chi-squared test of even use, the number of runs of low and high characters, and
 the correlation of each character with the next.
 
 Short strings pass such tests by luck, and words of natural text can be long.
-So the score is judged against plain words that are no longer than the string,
-and the Benjamini-Hochberg rule limits the share of false finds over all lengths.
+So the score is measured by what plain words of the string's length reach. A tail
+fitted to the corpus's plain words says how rarely a word would score as low,
+however few words there are, and the Benjamini-Hochberg rule limits the share of
+false finds.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from parcelscope.llm.workspace import Workspace
 
@@ -25,13 +28,18 @@ FORMS = {"assign": _ASSIGN, "access": r"AKIA[A-Z0-9]{16,}()", "hex": r"[0-9a-f]{
 #: Fewest characters of an assigned value.
 LEAST_VALUE = 6
 
-CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}()"
+_SIGN = "[A-Za-z0-9+/=_-]"
+#: Words in lower case, with or without a capital, of the length of candidates.
+PLAIN = rf"(?<!{_SIGN})[A-Za-z][a-z]{{11,}}+(?!{_SIGN})"
+CANDIDATE = rf"(?<!{_SIGN})(?![A-Za-z][a-z]*+(?!{_SIGN})){_SIGN}{{20,}}()"
 #: Expected share of false finds among the strings found by the tests.
 FALSE_FINDS = 0.05
-#: Scores are told apart up to this many steps of a tenth.
-LEVELS = 1000
-#: Lengths are told apart in steps of eight characters, up to this many.
-BANDS = 16
+#: Lowest score told apart from 0.
+LEAST_SCORE = 0.01
+#: The tail of plain words in general, and for how many words it counts beside those of the corpus.
+USUAL_TAIL, USUAL_WORDS = 0.15, 10
+#: Probabilities are told apart in so many steps for each factor of e.
+STEPS = 10
 
 _HEX, _BASE32, _BASE62 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 _BASE64 = _BASE62 + "+/"
@@ -67,7 +75,11 @@ def _listed(spans: Column) -> Column:
 
 
 def randomness(strings: DataFrame, value: str) -> DataFrame:
-    """Adds ``score`` to rows with a string ``value``: how far the three tests find it from random, in standard errors."""
+    """Adds ``score`` to rows with a string ``value``: how far the three tests find it from random.
+
+    A string whose characters all lie in one half of the alphabet, as most words
+    do, scores 1 or more at any length. Random strings score less the longer they are.
+    """
     plain = F.rtrim(F.translate(F.translate(F.col(value), "-_", "+/"), "=", " "))
     is_all = lambda signs: F.rlike(plain, F.lit(f"^[{signs}]+$"))
     alphabet = F.when(is_all("0-9a-f"), _HEX).when(is_all("A-Z2-7"), _BASE32).when(is_all("0-9A-Za-z"), _BASE62).otherwise(_BASE64)
@@ -84,29 +96,37 @@ def randomness(strings: DataFrame, value: str) -> DataFrame:
     runs = F.abs(turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
     products = sum_of(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle)))
     serial = F.abs(products) / ((size * size - 1) / 12 * F.sqrt(n - 1))
-    score = F.when(F.col("n") > 1, F.greatest(uneven, runs, serial, F.lit(0.0))).otherwise(F.lit(float(LEVELS)))
+    score = F.when(F.col("n") > 1, F.greatest(uneven, runs, serial, F.lit(0.0)) / F.sqrt(n - 1)).otherwise(F.lit(1.0))
     return rows.withColumn("score", score).drop("plain", "alphabet", "codes", "n")
 
 
-def _random_strings(candidates: DataFrame, work: Workspace, false_finds: float) -> DataFrame:
-    """The candidates ``(doc_id, start, end, match)`` that are too random for plain words of their length."""
-    band = F.least(F.floor(F.length("match") / 8), F.lit(BANDS)).cast("int")
-    level = F.least(F.round(10 * F.col("score")), F.lit(LEVELS)).cast("int")
-    scored = randomness(candidates, "match").select("row", "start", "end", band.alias("band"), level.alias("level"), F.rlike("match", F.lit("^[A-Za-z]?[a-z]+$")).alias("plain"))
-    scored = work.keep(scored)
-    # From here on there is a row for each length and score at most, whatever the number of strings.
-    counts = scored.groupBy("band", "level").agg(F.sum(F.col("plain").cast("long")).alias("words"), F.sum((~F.col("plain")).cast("long")).alias("strings"))
-    # Shorter words pass the tests more easily, so they may stand in for longer ones.
-    longer = counts.select(F.explode(F.sequence("band", F.lit(BANDS))).alias("at"), "*")
-    counts = longer.groupBy(F.col("at").alias("band"), "level").agg(F.sum("words").alias("words"), F.sum(F.when(F.col("at") == F.col("band"), F.col("strings")).otherwise(0)).alias("strings"))
-    up_to = Window.partitionBy("band").orderBy("level")
-    p = (1 + F.sum("words").over(up_to)) / (1 + F.sum("words").over(Window.partitionBy("band")))
-    by_p = Window.orderBy("p").rangeBetween(Window.unboundedPreceding, 0)
-    everything = Window.partitionBy(F.lit(0))
-    judged = counts.withColumn("p", p).withColumn("passes", F.col("p") * F.sum("strings").over(everything) <= false_finds * F.sum("strings").over(by_p))
-    limit = F.max(F.when(F.col("passes"), F.col("p"))).over(everything)
-    found = judged.withColumn("limit", limit).where("p <= limit").select("band", "level")
-    return scored.where("not plain").join(F.broadcast(found), ["band", "level"]).select("row", "start", "end")
+def _tail(words: DataFrame) -> tuple[float, float]:
+    """The median of the logarithms of the scores of ``words (match)``, and how far those below lie from it on average."""
+    scores = randomness(words, "match").select(F.ln(F.greatest("score", F.lit(LEAST_SCORE))).alias("score"))
+    levels = scores.groupBy(F.round("score", 2).alias("score")).count().orderBy("score").collect()
+    half, middle = sum(r["count"] for r in levels) / 2, 0.0
+    for r in levels:
+        half -= r["count"]
+        if half <= 0:
+            middle = r["score"]
+            break
+    below = [(r["count"], middle - r["score"]) for r in levels if r["score"] < middle]
+    return middle, (sum(n * gap for n, gap in below) + USUAL_WORDS * USUAL_TAIL) / (sum(n for n, _ in below) + USUAL_WORDS)
+
+
+def _random_strings(candidates: DataFrame, words: DataFrame, work: Workspace, false_finds: float) -> DataFrame:
+    """The candidates ``(row, start, end, match)`` that are too random for plain words."""
+    middle, tail = _tail(words)
+    # A word scores below the median with probability 1/2, and by each further ``tail`` e times less often.
+    unlikely = F.greatest((middle - F.ln(F.greatest("score", F.lit(LEAST_SCORE)))) / tail + math.log(2), F.lit(0.0))
+    scored = work.keep(randomness(candidates, "match").select("row", "start", "end", F.floor(STEPS * unlikely).cast("int").alias("level")))
+    counts = sorted(((r["level"], r["count"]) for r in scored.groupBy("level").count().collect()), reverse=True)
+    total, found, least = sum(n for _, n in counts), 0, None
+    for level, n in counts:
+        found += n
+        if math.exp(-level / STEPS) * total <= false_finds * found:
+            least = level
+    return scored.where(F.col("level") >= F.lit(least)).select("row", "start", "end")
 
 
 def find_secrets(docs: DataFrame, false_finds: float = FALSE_FINDS) -> DataFrame:
@@ -114,19 +134,19 @@ def find_secrets(docs: DataFrame, false_finds: float = FALSE_FINDS) -> DataFrame
 
     ``random`` has strings that no known form covers. A missing or empty text has
     no spans. Rows with the same id are joined by id and text, so each row keeps
-    its own spans. With too few plain words to compare with, no string is called
-    random.
+    its own spans.
     """
     work = Workspace(docs.sparkSession, "secrets")
     text = F.coalesce(F.col("text"), F.lit(""))
     base = {kind: matches(text, pattern) for kind, pattern in FORMS.items()}
     base["assign"] = F.filter(base["assign"], lambda m: F.length(m["value"]) >= LEAST_VALUE)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), *(v.alias(k) for k, v in base.items()), matches(text, CANDIDATE).alias("long"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), *(v.alias(k) for k, v in base.items()), matches(text, CANDIDATE).alias("long"), F.array_distinct(F.regexp_extract_all(text, F.lit(PLAIN), F.lit(0))).alias("words"))
     found = work.keep(rows)
     known = F.concat(*FORMS)
     free = F.filter("long", lambda m: ~F.exists(F.col("known"), lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
     candidates = found.withColumn("known", known).select("row", F.explode(free).alias("m")).select("row", "m.start", "m.end", "m.match").distinct()
-    strings = _random_strings(candidates, work, false_finds).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("random"))
+    words = found.select(F.explode("words").alias("match")).distinct()
+    strings = _random_strings(candidates, words, work, false_finds).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("random"))
     return found.join(strings, "row", "left").select("doc_id", *FORMS, F.coalesce("random", F.array().cast("array<struct<start:int,end:int>>")).alias("random"))
 
 

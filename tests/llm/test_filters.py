@@ -45,6 +45,23 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert found[102].spans == found[103].spans == found[5].spans == ""
 
 
+def test_random_strings_with_few_words_or_many_identifiers(spark):
+    rnd = random.Random(4)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    made_up = lambda n: "".join(rnd.sample(signs, n))  # random strings made for this test, no real credentials
+    few = [(1, f"see {made_up(40)} here"), (3, "4000123412341234 INTERNATIONALLY internationally")]
+    found = {r.doc_id: r.spans for r in secret_scan.secret_digests(spark.createDataFrame(few, SCHEMA)).collect()}
+    assert found == {1: "random:4:44", 3: ""}
+
+    parts = ["order", "status", "seller", "parcel", "report", "customer", "delivery", "month"]
+    name = lambda sep: sep.join(rnd.choice(parts) for _ in range(5))
+    many = [(i, " ".join([name("") for _ in range(1)] + [name("_") for _ in range(100)])) for i in range(300)]
+    many += [(1000 + i, made_up(40)) for i in range(300)]
+    found = {r.doc_id: r.spans for r in secret_scan.secret_digests(spark.createDataFrame(many, SCHEMA)).collect()}
+    assert sum(found[1000 + i] == "random:0:40" for i in range(300)) > 290
+    assert not any(found[i] for i in range(300))
+
+
 def test_quality_counts_and_guarantee(spark):
     good = [(i, " ".join(f"w{i}x{j}" for j in range(60))) for i in range(2000)]
     poor = [(5000 + i, " ".join(f"w{i}x{j}***" for j in range(60))) for i in range(200)]
