@@ -31,7 +31,8 @@ LEAST_VALUE = 6
 _SIGN = "[A-Za-z0-9+/=_-]"
 #: Words in lower case, with or without a capital, of the length of candidates.
 PLAIN = rf"(?<!{_SIGN})[A-Za-z][a-z]{{11,}}+(?!{_SIGN})"
-CANDIDATE = rf"(?<!{_SIGN})(?![A-Za-z][a-z]*+(?!{_SIGN})){_SIGN}{{20,}}()"
+#: Strings of 12 signs or more. Only from 20 on are digits or capitals alone enough: shorter ones are card and phone numbers or words in capitals.
+CANDIDATE = rf"(?<!{_SIGN})(?!(?:[A-Za-z][a-z]*+|[0-9]{{1,19}}+|[A-Z]{{1,19}}+)(?!{_SIGN})){_SIGN}{{12,}}()"
 #: Expected share of false finds among the strings found by the tests.
 FALSE_FINDS = 0.05
 #: Lowest score told apart from 0.

@@ -49,9 +49,9 @@ def test_random_strings_with_few_words_or_many_identifiers(spark):
     rnd = random.Random(4)
     signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     made_up = lambda n: "".join(rnd.sample(signs, n))  # random strings made for this test, no real credentials
-    few = [(1, f"see {made_up(40)} here"), (3, "4000123412341234 INTERNATIONALLY internationally")]
+    few = [(1, f"see {made_up(40)} here"), (2, f"or {made_up(16)}"), (3, "4000123412341234 INTERNATIONALLY internationally")]
     found = {r.doc_id: r.spans for r in secret_scan.secret_digests(spark.createDataFrame(few, SCHEMA)).collect()}
-    assert found == {1: "random:4:44", 3: ""}
+    assert found == {1: "random:4:44", 2: "random:3:19", 3: ""}
 
     parts = ["order", "status", "seller", "parcel", "report", "customer", "delivery", "month"]
     name = lambda sep: sep.join(rnd.choice(parts) for _ in range(5))
