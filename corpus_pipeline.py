@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept and returns documents
 with the same columns; the last returns their tokens. :func:`run` writes every
 stage's result, so a later failure costs that stage alone.
+
+Documents may share a ``doc_id`` or have none. So the first stage adds a
+``number`` to each, in the order of ``doc_id``, by which later stages know it.
 """
 
 from __future__ import annotations
@@ -14,34 +17,40 @@ from parcelscope.llm import bpe, decontamination, line_dedup, near_dedup, qualit
 from parcelscope.llm.workspace import Workspace, sent_if_small
 
 
+def _by_number(docs: DataFrame) -> DataFrame:
+    """``docs`` with their numbers as ``doc_id``."""
+    return docs.withColumn("doc_id", F.col("number"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` is in ``rejected``; a missing id matches a missing one."""
+    """``docs`` without those whose number is a ``doc_id`` of ``rejected``."""
     work = Workspace(docs.sparkSession, "rejected")
-    ids = work.keep(rejected.select(F.col("doc_id").alias("_rejected")).distinct())
-    return docs.join(sent_if_small(ids), F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    return docs.join(sent_if_small(work.keep(rejected.select(F.col("doc_id").alias("number")))), "number", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules accept."""
+    """Documents that the quality rules accept, numbered."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return _without(docs, quality_rules.judge(docs, labels).where("not kept"))
+    numbered = docs.orderBy(F.col("doc_id").cast("long"), F.xxhash64("text")).withColumn("number", F.monotonically_increasing_id())
+    return quality_rules.keep_good(numbered, labels)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that resemble an earlier line. Those that lose all their text go."""
-    left = line_dedup.remove_repeated_lines(docs)
+    left = line_dedup.remove_repeated_lines(_by_number(docs.withColumn("_id", F.col("doc_id"))))
+    left = left.withColumn("doc_id", F.col("_id")).select(*docs.columns)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where(F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("not kept"))
+    return _without(docs, near_dedup.near_duplicates(_by_number(docs)).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, decontamination.find_leaks(docs, benchmark).where("n_hit > 0"))
+    return _without(docs, decontamination.find_leaks(_by_number(docs), benchmark).where("n_hit > 0"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

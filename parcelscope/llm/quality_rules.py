@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.words import NOT_SPACE, find_words, mix, shingle_hashes, slices, span_hashes, utf8
-from parcelscope.llm.workspace import Workspace
+from parcelscope.llm.workspace import Workspace, sent_if_small
 
 SYMBOLS = "#*$%&|<>"
 #: Fewest words of a document, and the largest percentage of its words that may stand in repeated three-word runs.
@@ -222,9 +222,25 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"))
     measured = work.keep(measure(rows, "stratum"))
     cutoffs = work.keep(thresholds(measured, labels))
+    return measured.join(cutoffs, "stratum", "left").select("doc_id", *_COUNTS[:5], base_failed().alias("base_failed"), _accepted().alias("kept"), *_COUNTS[5:])
+
+
+def _accepted() -> F.Column:
+    """Whether a measured text passes the base rules and the cutoffs beside it."""
     rejected = F.lit(False)
     for rule in RULES:
         rejected |= F.coalesce(_level(rule) >= F.col(rule), F.lit(False))
-    return measured.join(cutoffs, "stratum", "left").select(
-        "doc_id", *_COUNTS[:5], base_failed().alias("base_failed"), (~base_failed() & ~rejected).alias("kept"), *_COUNTS[5:]
-    )
+    return ~base_failed() & ~rejected
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns.
+
+    Texts are measured a second time beside their rows, so no row is looked up by
+    an id that it may share with others or lack.
+    """
+    work = Workspace(docs.sparkSession, "quality")
+    name = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", name, F.struct(*docs.columns).alias("whole"))
+    cutoffs = work.keep(thresholds(work.keep(measure(rows, "stratum")), labels))
+    return measure(rows, "stratum", "whole").join(sent_if_small(cutoffs), "stratum", "left").where(_accepted()).select("whole.*")
