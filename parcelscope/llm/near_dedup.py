@@ -77,8 +77,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     bands[some, i // ROWS] = mix(bands[some, i // ROWS] + least)
             lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(x).view(np.int64).ravel()), GROUPS).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, last - first), pa.array(sizes), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), lists(bands[:, :GROUPS]), lists(bands[:, GROUPS:]), *(pa.array(x.view(np.int64)) for x in sketch)],
-                ["doc_id", "n_shingles", "low", "high", "left", "right", *SKETCH],
+                [*(batch.column(i).slice(first, last - first) for i in (0, 2)), pa.array(sizes), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), lists(bands[:, :GROUPS]), lists(bands[:, GROUPS:]), *(pa.array(x.view(np.int64)) for x in sketch)],
+                ["doc_id", "text_hash", "n_shingles", "low", "high", "left", "right", *SKETCH],
             )
 
 
@@ -115,12 +115,16 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     work = Workspace(spark, "near-duplicates")
     missing = F.lit(-(2**63))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), missing).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = work.keep(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, low long, high long, left array<long>, right array<long>, s0 long, s1 long, s2 long, s3 long"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    signed = work.keep(texts.mapInArrow(_signatures, "doc_id long, text_hash long, n_shingles long, low long, high long, left array<long>, right array<long>, s0 long, s1 long, s2 long, s3 long"))
     same = ["n_shingles", "low", "high"]
-    nodes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"), *(F.any_value(c).alias(c) for c in ("left", "right", *SKETCH)))
-    nodes = work.keep(nodes)
+    nodes = signed.where("n_shingles > 0").groupBy(same).agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), *(F.any_value(c).alias(c) for c in ("left", "right", *SKETCH)))
+    # Different texts may share a doc_id, so nodes have numbers of their own.
+    nodes = work.keep(nodes.withColumn("id", F.monotonically_increasing_id()))
     components = _link(work, texts, nodes, similarity)
-    groups = nodes.select(*same, "id").join(components, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
+    lowest = nodes.select("id", *same, F.col("first.doc_id").alias("lowest")).join(components, "id", "left")
+    names = work.keep(lowest.where("component is not null").groupBy("component").agg(F.min("lowest").alias("name")))
+    groups = lowest.join(sent_if_small(names), "component", "left").select(*same, F.coalesce("name", "lowest").alias("component_id"))
     found = signed.select("doc_id", *same).join(groups, same, "left")
     component = F.coalesce("component_id", "doc_id")
     real = lambda c: F.when(c != missing, c)
@@ -136,11 +140,12 @@ def _link(work: Workspace, texts: DataFrame, nodes: DataFrame, similarity: int)
     shared = keys.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest").select("key")
     rows = work.keep(keys.join(shared, "key").select("key", "id", F.col("id").alias("component")))
     most = nodes.count() * tables * PAIRS_PER_ROW
-    wanted = work.keep(rows.select(F.col("id").alias("doc_id")).distinct())
-    sets = work.keep(texts.join(sent_if_small(wanted), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
+    wanted = work.keep(nodes.join(rows.select("id").distinct(), "id", "left_semi").select("id", "first.doc_id", "first.text_hash"))
+    sets = work.keep(texts.join(sent_if_small(wanted), ["doc_id", "text_hash"]).select("id", "text").mapInArrow(_sets, "id long, shingles array<long>"))
+    if sets.count() > wanted.count():  # rows repeated with id and text
+        sets = work.keep(sets.dropDuplicates(["id"]))
     facts = ("n_shingles", *SKETCH)
-    known = nodes.join(wanted.toDF("id"), "id", "left_semi").groupBy("id").agg(*(F.any_value(c).alias(c) for c in facts))
-    rows = work.keep(rows.join(known, "id").select("key", "id", "component", *facts))
+    rows = work.keep(rows.join(nodes.select("id", *facts), "id").select("key", "id", "component", *facts))
     sided = lambda frame, side: frame.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", *facts)))
 
     size_a, size_b = F.col("n_shingles_a"), F.col("n_shingles_b")

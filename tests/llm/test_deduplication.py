@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
+
 from parcelscope.llm import line_dedup, near_dedup, passage_dedup, suffix_dedup
 from tests.llm.texts import SCHEMA, as_rows, documents
 
@@ -47,8 +49,11 @@ def test_repeated_passages(spark):
     assert as_rows(passage_dedup.passage_digests(spark.createDataFrame(rows, SCHEMA).repartition(3))) == sorted(expected, key=str)
 
 
-def test_near_duplicate_groups(spark):
+@pytest.mark.parametrize("shared", [False, True])
+def test_near_duplicate_groups(spark, shared):
     rows = documents()
+    if shared:
+        rows = [(None if i % 2 else i % 5, t) for i, (_, t) in enumerate(rows)]
     sets = []
     for _, t in rows:
         w = words((t or "").lower())
