@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.llm import bpe, decontamination, line_dedup, near_dedup, passage_dedup, quality_rules, secret_scan, sharding, suffix_dedup, toxicity
+from parcelscope.llm import (
+    bpe, collocations, decontamination, line_dedup, near_dedup, packing, passage_dedup, quality_rules, secret_scan, sharding, suffix_dedup, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +66,13 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the quality rules keep, with the counts behind the verdict."""
     return quality_rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of a document in training sequences of equal length."""
+    return packing.piece_digests(_table(spark, folder, "documents"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that hold together best, such as names, terms and boilerplate."""
+    return collocations.collocations(_table(spark, folder, "documents"))

@@ -115,3 +115,23 @@ def ragged(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The positions ``begin, begin + 1, ...`` of each range, one range after another."""
     ends = np.cumsum(counts)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - (ends - counts), counts)
+
+
+def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """A number for every word, equal for equal words, and the distinct words in the order of their numbers."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[is_word[data]])]).dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary
+
+
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One text for each range ``bounds[i]`` to ``bounds[i + 1]`` of words, with one space between them."""
+    sizes = ends - starts + 1
+    stops = np.concatenate([[0], np.cumsum(sizes)])
+    spaced = np.append(data, np.uint8(0x20))[ragged(starts, sizes)]
+    spaced[stops[1:] - 1] = 0x20
+    full = np.diff(bounds) > 0
+    inner = np.ones(len(spaced), bool)
+    inner[stops[bounds[1:][full]] - 1] = False  # no space after a text's last word
+    offsets = stops[bounds] - np.concatenate([[0], np.cumsum(full)])
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(spaced[inner])).cast(pa.string())
