@@ -35,7 +35,7 @@ SCALE = 1_000_000
 #: Words that a tile is wide and high. It is dense if it has at least one pair for every ``DENSE`` cells.
 TILE, DENSE = 1024, 8
 #: Bytes of text that are counted together.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 21
 #: Bits of the table that tells which phrases are frequent: 16 MB, whatever the data. A wrong bit costs time, not the result.
 FILTER_BITS = 27
 #: Parts of a language or word that many phrases share.
