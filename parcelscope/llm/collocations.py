@@ -38,8 +38,10 @@ TILE, DENSE = 1024, 8
 COUNTED_BYTES = 1 << 21
 #: Bits of the table that tells which phrases are frequent: 16 MB, whatever the data. A wrong bit costs time, not the result.
 FILTER_BITS = 27
-#: Parts of a language or word that many phrases share.
-PARTS = 64
+#: Tasks that share the phrases of one language, or those with one word in common.
+PARTS = 16
+#: Texts that are taken from a batch at once.
+ROWS = 1024
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -131,7 +133,7 @@ def _count(texts: DataFrame, size: int, frequent: Broadcast | None, least: int)
     """``(lang, phrase, n)`` of all phrases of ``size`` words that occur ``least`` times. Single words come with an empty phrase, which counts all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             data, offsets = utf8(batch.column(1))
             for first, last in slices(offsets, COUNTED_BYTES):
                 own = offsets[first : last + 1]
@@ -158,11 +160,12 @@ def _filter(counts: DataFrame, size: int) -> Broadcast:
     return counts.sparkSession.sparkContext.broadcast(table)
 
 
-def _with_count(phrases: DataFrame, part: F.Column, counts: DataFrame, name: str) -> DataFrame:
-    """Add how often ``part`` of each phrase occurs. A part that many phrases share is split among tasks."""
-    split = F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).cast("int")
-    known = counts.select("lang", F.col("phrase").alias("_part"), F.col("n").alias(name), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_split"))
-    return phrases.withColumns({"_part": part, "_split": split}).join(known, ["lang", "_part", "_split"]).drop("_part", "_split")
+def _with_count(phrases: DataFrame, first: int, size: int, counts: DataFrame, name: str) -> DataFrame:
+    """Add how often the ``size`` words from number ``first`` on of each phrase occur. A word that many phrases share is split among tasks."""
+    parts = PARTS if size == 1 else 1
+    part = F.array_join(F.slice(F.split("phrase", " "), first, size), " ")
+    known = counts.select("lang", F.col("phrase").alias("_part"), F.col("n").alias(name), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_split"))
+    return phrases.withColumns({"_part": part, "_split": F.pmod(F.xxhash64("phrase"), F.lit(parts)).cast("int")}).join(known, ["lang", "_part", "_split"]).drop("_part", "_split")
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> list[DataFrame]:
@@ -199,11 +202,10 @@ def score(tables: list[DataFrame], top: int = TOP) -> DataFrame:
     """:func:`collocations` from the tables of :func:`phrase_counts`."""
     scored = None
     for size in range(2, len(tables) + 1):
-        words = F.split("phrase", " ")
         cuts = None
         for k in range(1, size):
-            part = _with_count(tables[size - 1], F.array_join(F.slice(words, 1, k), " "), tables[k - 1], "l")
-            part = _with_count(part, F.array_join(F.slice(words, k + 1, size - k), " "), tables[size - k - 1], "r")
+            part = _with_count(tables[size - 1], 1, k, tables[k - 1], "l")
+            part = _with_count(part, k + 1, size - k, tables[size - k - 1], "r")
             share = F.expr(f"CAST({SCALE}BD * n * n AS DECIMAL(38,0)) DIV CAST(CAST(l AS DECIMAL(19,0)) * r AS DECIMAL(38,0))")
             part = part.select("lang", "phrase", F.struct(share.alias("score"), F.lit(k).alias("k"), "l", "r", F.col("n").alias("a")).alias("cut"))
             cuts = part if cuts is None else cuts.union(part)
