@@ -10,6 +10,7 @@ from parcelscope.functions.columns import (
     is_flag,
     line_value,
     money,
+    one_decimal,
     parse_time,
     place_label,
     right_closed_bin,
@@ -27,6 +28,7 @@ __all__ = [
     "is_flag",
     "line_value",
     "money",
+    "one_decimal",
     "parse_time",
     "place_label",
     "right_closed_bin",

@@ -7,8 +7,6 @@ independent of the session time zone and of ANSI mode.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,13 +103,26 @@ def right_closed_bin(x: Column | str, width: float) -> Column:
     return F.when(x > 0, ((F.ceil(x / F.lit(float(width))) - 1) * F.lit(float(width))).cast("long"))
 
 
-def gaussian_norm() -> float:
-    """sqrt(2*pi), the normalising constant of the Gaussian kernel."""
-    return math.sqrt(2.0 * math.pi)
-
+def one_decimal(c: Column | str) -> Column:
+    """A number from 0 up as text with one decimal, rounded to the nearest; exact halves go to the even digit.
 
-def place_label(level: str, name: Column | str, transit: Column | str, n: Column | str) -> Column:
-    """Map hover text for a place: ``'<level>: <name> | transit <days, 1 decimal> d | <n> rows'``."""
-    return F.format_string(
-        f"{level}: %s | transit %.1f d | %d rows", _col(name), _col(transit).cast("double"), _col(n).cast("long")
+    Twentieths tell on which side of a half the number lies. ``16 * x + 4 * x`` is
+    rounded once, and what that loses is known exactly.
+    """
+    x = _col(c).cast("double")
+    twentieths = x * 16 + x * 4
+    lost = x * 4 - (twentieths - x * 16)
+    whole = F.floor(twentieths)
+    exact = twentieths == whole
+    below = F.when(exact & (lost < 0), whole - 1).otherwise(whole)
+    up = F.floor((below + 1) / 2)
+    half = exact & (lost == 0) & (below % 2 == 1)
+    tenths = F.when(half & (up % 2 == 1), up - 1).otherwise(up)
+    return F.concat(F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"))
+
+
+def place_label(level: Column | str, name: Column | str, transit: Column | str, n: Column | str) -> Column:
+    """Map hover text for a place: ``'<level> :<name> | transit: <days, one decimal> | order: <rows>'``."""
+    return F.concat(
+        _col(level), F.lit(" :"), _col(name), F.lit(" | transit: "), one_decimal(transit), F.lit(" | order: "), _col(n).cast("string")
     )

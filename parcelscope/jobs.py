@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.plans import analysis, distributions, geography, incremental, marts, models, quality, reports
+from parcelscope.plans import analysis, causes, cities, comments, distributions, geography, incremental, marts, models, promises, quality, reports, scores
 from parcelscope.operators.geo import city_centroids as _city_centroids
 from parcelscope.operators.geo import state_centroids as _state_centroids
 from parcelscope.plans.marts import row_counts
@@ -32,6 +32,9 @@ build_state_mart = marts.build_state_mart
 build_seller_dim = marts.build_seller_dim
 refresh_all_marts = marts.refresh_all_marts
 ingest_raw_sources = ingest.ingest_raw_sources
+build_city_dim = cities.build_city_dim
+late_delivery_scores = scores.publish_late_delivery_scores
+low_review_scores = scores.publish_low_review_scores
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -494,3 +497,58 @@ def seller_handling_performance(spark: SparkSession, source_dir: str) -> DataFra
 def state_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller-state to buyer-state lanes with distance, transit and slow share."""
     return geography.state_lanes(_lines(spark, source_dir))
+
+
+# --- causes, promises and buyers -------------------------------------------------------
+
+
+def review_score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much delivery stages, lateness, distance and order value each move the review score."""
+    return causes.review_score_drivers(_lines(spark, source_dir))
+
+
+def mid_distance_delay_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers, categories, lanes and hand-over days with more slow rows at mid distance than chance allows."""
+    lines = analysis.analysis_lines(Sources(spark, source_dir), extra=("order_delivered_carrier_date",))
+    return causes.mid_distance_delay_causes(lines)
+
+
+def seller_hub_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each seller's share of item rows and of slow deliveries."""
+    return causes.seller_hub_share(_lines(spark, source_dir))
+
+
+def lane_delivery_promises(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and lane, the promise that nine in ten earlier orders would have met."""
+    return promises.lane_delivery_promises(_fact(spark, source_dir), Sources(spark, source_dir).orders)
+
+
+def repurchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returning buyers by month of their first order and whether it came late."""
+    return reports.repurchase_cohorts(_fact(spark, source_dir))
+
+
+def low_review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that set comments of one and two stars apart from the rest."""
+    return comments.low_review_terms(Sources(spark, source_dir).reviews)
+
+
+def review_text_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share and length of review comments per score and delivery-time bin."""
+    return comments.review_text_signals(Sources(spark, source_dir).reviews, _view(spark, source_dir))
+
+
+def distance_density_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Density curve over each buyer state's distance histogram."""
+    return distributions.distance_density_by_state(_lines(spark, source_dir))
+
+
+def map_place_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hover text for every place on the transit maps."""
+    s = Sources(spark, source_dir)
+    return geography.map_place_labels(geography.place_transit_summary(analysis.analysis_lines(s), s.geolocation))
+
+
+def streaming_late_handover_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert per item handed to the carrier after its shipping deadline, from the order and item streams."""
+    return counters.streaming_late_handover_alerts(spark, source_dir)

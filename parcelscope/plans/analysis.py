@@ -116,9 +116,13 @@ def joined_lines(sources: Sources, orders: DataFrame | None = None) -> DataFrame
     )
 
 
-def analysis_lines(sources: Sources, start: _dt.datetime = LINES_START, end: _dt.datetime = LINES_END) -> DataFrame:
+def analysis_lines(
+    sources: Sources, start: _dt.datetime = LINES_START, end: _dt.datetime = LINES_END, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """The cleaned item-grain table of delivered orders in the window, with distance.
 
+    ``extra`` names further columns of the order to keep, such as a stage's time.
+
     The window and status tests are applied to the raw order rows before the
     joins (the window also as a text range that reaches the Parquet scan).
     """
@@ -142,7 +146,7 @@ def analysis_lines(sources: Sources, start: _dt.datetime = LINES_START, end: _dt
     zips = zip_centroids(sources.geolocation)
     df = attach_point(df, zips, "customer_zip_code_prefix", "zip", "customer")
     df = attach_point(df, zips, "seller_zip_code_prefix", "zip", "seller")
-    return with_distance(df, "seller", "customer").select(*LINE_COLUMNS)
+    return with_distance(df, "seller", "customer").select(*LINE_COLUMNS, *extra)
 
 
 def deliver_bin(deliver: Column, edges: tuple[int, ...] = DELIVER_EDGES) -> Column:

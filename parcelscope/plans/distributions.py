@@ -26,6 +26,7 @@ from parcelscope.operators.stats import (
 )
 from parcelscope.plans.analysis import LINE_COLUMNS, LINE_KEY, slow
 from parcelscope.plans.geography import states_by_distance
+from parcelscope.sources import checkpoint_dir
 
 MEASURES = (
     "delay",
@@ -200,6 +201,21 @@ def distance_histogram_density(lines: DataFrame, all_width: int = 100, slow_widt
     )
 
 
+def distance_density_by_state(lines: DataFrame, slow_width: int = 300, grid: int = 200) -> DataFrame:
+    """Per buyer state, the density curve that lies over its histogram of :func:`distance_histogram_by_state`.
+
+    All distances of a state shape its curve. Its height follows the rows that the
+    histogram counts, so a curve without a histogram is left out.
+    """
+    checkpoint_dir(lines.sparkSession)
+    rows = lines.select("customer_state", "distance_km", "deliver").checkpoint(eager=True)
+    counted = distance_histogram_by_state(rows, slow_width).groupBy("customer_state", "state_rank").agg(F.sum("lines").alias("_m"))
+    curves = gaussian_kde(rows.where(F.col("customer_state").isNotNull()), "distance_km", "customer_state", grid=grid, cut=0.0)
+    return curves.join(counted, "customer_state").select(
+        "customer_state", "state_rank", "point", "x", (F.col("density") * F.col("_m") * slow_width).alias("count_density")
+    )
+
+
 def _pairs(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("distance_km").isNotNull() & F.col("transit").isNotNull())
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.functions import place_label
 from parcelscope.operators.geo import city_centroids, state_centroids
 from parcelscope.operators.relational import cohorts
 from parcelscope.plans.analysis import rank_rows, slow
@@ -48,6 +49,12 @@ def place_transit_summary(lines: DataFrame, geolocation: DataFrame) -> DataFrame
     )
 
 
+def map_place_labels(summary: DataFrame) -> DataFrame:
+    """Hover text for every place of :func:`place_transit_summary`: its name, mean transit and item rows."""
+    label = place_label("level", "place", "avg_transit", "lines")
+    return summary.select("role", "level", "cohort", "place", "lat", "lng", label.alias("label"))
+
+
 def map_layer_scale(summary: DataFrame) -> DataFrame:
     """Marker size (lines / 50) and the colour range per map layer.
 

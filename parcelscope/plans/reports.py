@@ -144,6 +144,33 @@ def repurchase_by_basis(fact: DataFrame) -> DataFrame:
     return rows.withColumn("repeat_pct", pct).withColumn("single_pct", 100.0 - F.col("repeat_pct"))
 
 
+def repurchase_cohorts(fact: DataFrame, end: _dt.datetime = WINDOW_END) -> DataFrame:
+    """Share of buyers who come back, by month of their first order, whether it was late, and months since then.
+
+    Over delivered orders with a value, up to the last month before ``end``. Orders
+    are first reduced to one row per person and month, so a person has as many
+    rows as the window has months at most. Months in which nobody returned stay.
+    """
+    month = lambda ts: F.year(ts) * 12 + F.month(ts)
+    last = end.year * 12 + end.month - 1
+    months = last - (WINDOW_START.year * 12 + WINDOW_START.month) + 1
+    orders = fact.where((F.col("order_status") == "delivered") & F.col("order_value").isNotNull())
+    monthly = orders.groupBy("customer_unique_id", month("order_purchase_ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("order_purchase_ts", "order_id", "order_ym", "is_late")).alias("first")
+    )
+    people = monthly.groupBy("customer_unique_id").agg(F.min("first").alias("first"), F.collect_list(F.struct("month", "n")).alias("months"))
+    start = month("first.order_purchase_ts")
+    again = F.filter("months", lambda m: (m.month > F.col("start")) | (m.n > 1))
+    people = people.withColumn("start", start).withColumn("again", F.transform(again, lambda m: m.month - F.col("start")))
+    returned = [F.count_if(F.array_contains("again", F.lit(k))).alias(f"_{k}") for k in range(months)]
+    cohorts = people.groupBy(F.col("first.order_ym").alias("cohort_ym"), F.col("first.is_late").alias("first_is_late"), "start").agg(F.count(F.lit(1)).alias("persons"), *returned)
+    return (
+        cohorts.select("*", F.posexplode(F.array(*(f"_{k}" for k in range(months)))).alias("month_offset", "returned"))
+        .where(F.col("start") + F.col("month_offset") <= last)
+        .select("cohort_ym", "first_is_late", "month_offset", "persons", "returned", (F.col("returned") * 100.0 / F.col("persons")).alias("returned_pct"))
+    )
+
+
 def monthly_trend(monthly: DataFrame) -> DataFrame:
     """Month-over-month change of delivery time and review, and the slowest month.
 

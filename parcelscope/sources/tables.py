@@ -14,14 +14,19 @@ The root comes from the caller, else from the session setting
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 ROOT_SETTING = "spark.parcelscope.tables.root"
 SUCCESS_MARKER = "_SUCCESS"
+#: A version's schema lies beside its folder, so that a table without rows, which has no files, can be read too.
+SCHEMA_SUFFIX = ".schema.json"
 
 
 def table_root(spark: SparkSession, root: str | None = None) -> str:
@@ -54,7 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 class _FileSystem:
-    """The few Hadoop FileSystem calls needed to list table versions."""
+    """The few Hadoop FileSystem calls needed to list table versions and keep small notes beside them."""
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark._jvm
@@ -69,6 +74,21 @@ class _FileSystem:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory())
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file; an existing one is an error."""
+        out = self._fs.create(self._Path(path), False)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
 
 class TableStore:
     """Publish and read versioned tables under one root folder."""
@@ -116,6 +136,7 @@ class TableStore:
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and return the published table."""
         target = f"{self.path(name)}/{self._new_version()}"
+        self._fs.write_text(f"{target}{SCHEMA_SUFFIX}", df.schema.json())
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -127,10 +148,24 @@ class TableStore:
         path = _path or self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
+        if _schema is None and self._fs.exists(f"{path}{SCHEMA_SUFFIX}"):
+            _schema = StructType.fromJson(json.loads(self._fs.read_text(f"{path}{SCHEMA_SUFFIX}")))
         if _schema is None:
             return self.spark.read.parquet(path)
         return self.spark.read.schema(_schema).parquet(path).select(*_schema.fieldNames())
 
+    def publish_model(self, name: str, model: PipelineModel) -> PipelineModel:
+        """Save a fitted model as a new version of ``name``, visible once all of it is written."""
+        target = f"{self.path(name)}/{self._new_version()}"
+        model.write().save(target)
+        self._fs.write_text(f"{target}/{SUCCESS_MARKER}", "")
+        return model
+
+    def read_model(self, name: str) -> PipelineModel | None:
+        """The newest complete version of a saved model, if there is one."""
+        path = self.current_path(name)
+        return PipelineModel.load(path) if path else None
+
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
         """Replace only the partitions present in ``df`` inside the current version of ``name``.
 

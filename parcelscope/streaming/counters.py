@@ -93,8 +93,12 @@ def streaming_late_delivery_alerts(spark: SparkSession, source_dir: str, files_p
     checkpoint records consumed files, so a restart emits no alert twice. Order
     ids are unique in the order export, so each order alerts once.
     """
-    home = stream_home(spark, "late_delivery_alerts", source_dir)
     alerts = late_alerts(stream_table(spark, source_dir, "shop_orders", files_per_batch))
+    return _append_alerts(spark, stream_home(spark, "late_delivery_alerts", source_dir), alerts)
+
+
+def _append_alerts(spark: SparkSession, home: str, alerts: DataFrame) -> DataFrame:
+    """Append a stream's rows to its Parquet sink until the sources are drained; returns all rows so far."""
     sink = f"{home}/alerts"
     query = (
         alerts.writeStream.format("parquet")
@@ -108,3 +112,32 @@ def streaming_late_delivery_alerts(spark: SparkSession, source_dir: str, files_p
     if not _FileSystem(spark, home).exists(f"{sink}/_spark_metadata"):
         return spark.createDataFrame([], alerts.schema)
     return spark.read.schema(alerts.schema).parquet(sink)
+
+
+def late_handovers(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One alert per item that its seller handed to the carrier after the shipping deadline.
+
+    Works on streams: the join keeps items and orders until the other side comes,
+    however late, and an item that arrives twice alerts once. Rows that can never
+    alert are left out first, as everything else stays in the state.
+    """
+    handed = orders.select("order_id", parse_time("order_delivered_carrier_date").alias("handed_over_ts")).where("handed_over_ts IS NOT NULL")
+    due = items.select("order_id", "order_item_id", "seller_id", parse_time("shipping_limit_date").alias("shipping_limit_ts"))
+    return (
+        due.where("shipping_limit_ts IS NOT NULL")
+        .join(handed, "order_id")
+        .where("handed_over_ts > shipping_limit_ts")
+        .dropDuplicates(["order_id", "order_item_id"])
+        .select("order_id", "order_item_id", "seller_id", "shipping_limit_ts", "handed_over_ts", elapsed_days("shipping_limit_ts", "handed_over_ts").alias("late_days"))
+    )
+
+
+def streaming_late_handover_alerts(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Job: append an alert per item handed over late, from the order and item streams; returns all alerts so far.
+
+    An item may come long before or after its order, so there is no watermark and
+    the join's state grows with both streams. On large streams keep it on disk:
+    ``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider.
+    """
+    orders, items = (stream_table(spark, source_dir, name, files_per_batch) for name in ("shop_orders", "order_items"))
+    return _append_alerts(spark, stream_home(spark, "late_handover_alerts", source_dir), late_handovers(orders, items))

@@ -9,6 +9,7 @@ from parcelscope.functions import (
     elapsed_hours,
     haversine_km,
     parse_time,
+    one_decimal,
     place_label,
     right_closed_bin,
     year_month,
@@ -75,7 +76,13 @@ def test_right_closed_bins(spark):
 
 def test_place_label(spark):
     df = spark.createDataFrame([("rio", 9.187, 42)], "name string, t double, n long")
-    assert df.select(place_label("city", "name", "t", "n")).first()[0] == "city: rio | transit 9.2 d | 42 rows"
+    assert df.select(place_label(F.lit("city"), "name", "t", "n")).first()[0] == "city :rio | transit: 9.2 | order: 42"
+
+
+def test_one_decimal_rounds_exact_values(spark):
+    values = [0.0, 0.25, 0.35, 0.75, 8.35, 8.45, 9.95, 9.25, 1234.05, 0.05, 0.15, 99.949999999999989, 20.65, 3.0] + [i * 1080 / 86400 for i in range(3000)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", one_decimal("v").alias("t")).collect()
+    assert [r.t for r in rows] == [f"{r.v:.1f}" for r in rows]
 
 
 def test_time_with_a_trailing_newline_is_missing(spark):
