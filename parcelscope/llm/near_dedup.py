@@ -22,6 +22,8 @@ from parcelscope.llm.workspace import Workspace, sent_if_small
 
 SHINGLE = 5
 GROUPS, ROWS = 12, 2
+#: Bits that number the groups of both collections.
+PLACE_BITS = 5
 #: Similarity of a link, in hundredths.
 SIMILARITY = 75
 
@@ -103,9 +105,9 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     Texts with equal shingle sets are one node, so a text copied a million times
     is compared once. In each table the smallest node of a bucket is compared
     with the others, which joins large groups. Nodes that stay in other
-    components meet again without it, until the pairs left between components are
-    no more than the tables have rows; those are compared all together. No pair
-    between components is left out.
+    components meet again without it, until the pairs left are few for each node;
+    those are compared all together. No pair between components is
+    left out.
 
     A missing or empty text has no shingles and links with nothing. Rows that
     share a ``doc_id`` are judged each by its own text. A missing ``doc_id``
@@ -131,22 +133,38 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     return found.select(real(F.col("doc_id")).alias("doc_id"), "n_shingles", real(component).alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """The keys that more than one node has."""
+    return keys.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest").select("key")
+
+
+def _first_shared() -> F.Column:
+    """Whether two nodes meet in no earlier table than this one, so that a pair leaves one table only."""
+    first = lambda side, places: F.coalesce(*(F.when(F.col(f"{side}_a")[i] == F.col(f"{side}_b")[i], F.lit(place)) for i, place in enumerate(places)))
+    return (first("left", range(GROUPS)) == F.col("from_left_a")) & (first("right", range(GROUPS, 2 * GROUPS)) == F.col("from_right_a"))
+
+
 def _link(work: Workspace, texts: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """``(id, component)`` of the nodes that are linked with another."""
-    tables = GROUPS * GROUPS
-    left, right = F.col("left")[F.floor(F.col("t") / GROUPS).cast("int")], F.col("right")[F.col("t") % GROUPS]
-    keys = nodes.select("id", "left", "right", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("t"))
-    keys = keys.select("id", F.xxhash64("t", left, right).alias("key")).repartition("key")
-    shared = keys.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest").select("key")
-    rows = work.keep(keys.join(shared, "key").select("key", "id", F.col("id").alias("component")))
-    most = nodes.count() * tables * PAIRS_PER_ROW
+    # A table can only match where both of its halves do, so halves that no other node has are left out first.
+    # A half's key holds its place in the last bits.
+    halves = nodes.select("id", F.posexplode(F.concat("left", "right")).alias("place", "half"))
+    halves = halves.select("id", F.shiftleft("half", PLACE_BITS).bitwiseOR(F.col("place").cast("long")).alias("key")).repartition("key")
+    keys = halves.join(_shared(halves), "key").groupBy("id").agg(F.collect_list("key").alias("halves"))
+    place = lambda key: key.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+    keys = keys.select("id", "halves", F.explode(F.filter("halves", lambda h: place(h) < GROUPS)).alias("l"))
+    keys = keys.select("id", "l", F.explode(F.filter("halves", lambda h: place(h) >= GROUPS)).alias("r"))
+    keys = keys.select("id", F.xxhash64("l", "r").alias("key"), place(F.col("l")).alias("from_left"), place(F.col("r")).alias("from_right")).repartition("key")
+    rows = work.keep(keys.join(_shared(keys), "key").select("key", "from_left", "from_right", "id", F.col("id").alias("component")))
+    most = nodes.count() * GROUPS * GROUPS * PAIRS_PER_ROW
     wanted = work.keep(nodes.join(rows.select("id").distinct(), "id", "left_semi").select("id", "first.doc_id", "first.text_hash"))
     sets = work.keep(texts.join(sent_if_small(wanted), ["doc_id", "text_hash"]).select("id", "text").mapInArrow(_sets, "id long, shingles array<long>"))
     if sets.count() > wanted.count():  # rows repeated with id and text
         sets = work.keep(sets.dropDuplicates(["id"]))
     facts = ("n_shingles", *SKETCH)
-    rows = work.keep(rows.join(nodes.select("id", *facts), "id").select("key", "id", "component", *facts))
-    sided = lambda frame, side: frame.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", *facts)))
+    carried = ("from_left", "from_right", *facts)
+    rows = work.keep(rows.join(nodes.select("id", *facts), "id").select("key", "id", "component", *carried))
+    sided = lambda frame, side: frame.select("key", *(F.col(c).alias(f"{c}_{side}") for c in frame.columns if c not in ("key", "leader", "n")))
 
     size_a, size_b = F.col("n_shingles_a"), F.col("n_shingles_b")
     bits = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
@@ -160,15 +178,18 @@ def _link(work: Workspace, texts: DataFrame, nodes: DataFrame, similarity: int)
             break
         last = links is not None and pairs_left <= most
         rest = rows.join(open_, "key")
+        if last:
+            rest = rest.join(nodes.select("id", "left", "right"), "id")
         mates = rest if last else rest.where("id = leader")
-        pairs = sided(rest, "b").join(sided(mates, "a"), "key").where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & possible)
+        wanted_pair = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & possible
+        pairs = sided(rest, "b").join(sided(mates, "a"), "key").where(wanted_pair & _first_shared() if last else wanted_pair)
         found = _confirmed(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), sets, similarity)
         links = work.keep(found if links is None else links.union(found))
         if last:
             break
         named = connected_components(links, work).withColumnRenamed("component", "joined")
         rest = rest.where("id > leader").join(named, "id", "left")
-        rows = work.keep(rest.select("key", "id", F.coalesce("joined", "id").alias("component"), *facts))
+        rows = work.keep(rest.select("key", "id", F.coalesce("joined", "id").alias("component"), *carried))
     if links is None:
         return nodes.select("id", F.col("id").alias("component")).limit(0)
     return connected_components(links, work)

@@ -233,14 +233,15 @@ def _accepted() -> F.Column:
     return ~base_failed() & ~rejected
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, number: str, stratum: str = "lang") -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, with all their columns.
 
-    Texts are measured a second time beside their rows, so no row is looked up by
-    an id that it may share with others or lack.
+    ``docs`` are a written table in which ``number`` tells every row from the
+    others, so that rows without an id, or with a shared one, are judged one by one.
     """
     work = Workspace(docs.sparkSession, "quality")
     name = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", name, F.struct(*docs.columns).alias("whole"))
-    cutoffs = work.keep(thresholds(work.keep(measure(rows, "stratum")), labels))
-    return measure(rows, "stratum", "whole").join(sent_if_small(cutoffs), "stratum", "left").where(_accepted()).select("whole.*")
+    measured = work.keep(measure(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", name, F.col(number).alias("number")), "stratum", "number"))
+    cutoffs = work.keep(thresholds(measured, labels))
+    rejected = work.keep(measured.join(sent_if_small(cutoffs), "stratum", "left").where(~_accepted()).select(F.col("number").alias(number)))
+    return docs.join(sent_if_small(rejected), number, "left_anti").select(*docs.columns)
