@@ -5,7 +5,7 @@ with the same columns; the last returns their tokens. :func:`run` writes every
 stage's result, so a later failure costs that stage alone.
 
 Documents may share a ``doc_id`` or have none. So the first stage adds a
-``number`` to each, in the order of ``doc_id``, by which later stages know it.
+``_number`` to each, in the order of ``doc_id``, by which later stages know it.
 """
 
 from __future__ import annotations
@@ -17,29 +17,34 @@ from parcelscope.llm import bpe, decontamination, line_dedup, near_dedup, qualit
 from parcelscope.llm.workspace import Workspace, sent_if_small
 
 
+NUMBER = "_number"
+
+
 def _by_number(docs: DataFrame) -> DataFrame:
     """``docs`` with their numbers as ``doc_id``."""
-    return docs.withColumn("doc_id", F.col("number"))
+    return docs.withColumn("doc_id", F.col(NUMBER))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without those whose number is a ``doc_id`` of ``rejected``."""
     work = Workspace(docs.sparkSession, "rejected")
-    return docs.join(sent_if_small(work.keep(rejected.select(F.col("doc_id").alias("number")))), "number", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(work.keep(rejected.select(F.col("doc_id").alias(NUMBER)))), NUMBER, "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules accept, numbered."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    numbered = docs.orderBy(F.col("doc_id").cast("long"), F.xxhash64("text")).withColumn("number", F.monotonically_increasing_id())
-    return quality_rules.keep_good(numbered, labels)
+    numbered = docs.orderBy(F.col("doc_id").cast("long"), F.xxhash64("text")).withColumn(NUMBER, F.monotonically_increasing_id())
+    return quality_rules.keep_good(Workspace(spark, "numbered").keep(numbered), labels, NUMBER)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that resemble an earlier line. Those that lose all their text go."""
     left = line_dedup.remove_repeated_lines(_by_number(docs.withColumn("_id", F.col("doc_id"))))
     left = left.withColumn("doc_id", F.col("_id")).select(*docs.columns)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where(F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.where(F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
