@@ -17,6 +17,7 @@ refresh computes the fact once and replaces the months whose rows differ.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +116,13 @@ def _stored_fingerprints(store: TableStore) -> DataFrame | None:
     return stored.drop("fact_version")
 
 
+def _of_months(sources: Sources, months: list[str]) -> DataFrame:
+    """The fact rows of some months. The scan reads purchases from the first to the last of them only."""
+    first, last = (_dt.datetime.strptime(f"{m}-01", "%Y-%m-%d") for m in (min(months), max(months)))
+    after = (last + _dt.timedelta(days=31)).replace(day=1)
+    return fact_order(sources, start=max(first, WINDOW_START), end=min(after, WINDOW_END)).where(F.col("order_ym").isin(months))
+
+
 def refresh_fact(sources: Sources, store: TableStore) -> DataFrame:
     """Bring the published fact up to date; returns ``order_ym, row_count`` per replaced month."""
     spark = sources.spark
@@ -142,7 +150,7 @@ def refresh_fact(sources: Sources, store: TableStore) -> DataFrame:
     live = fresh if stored is None else fingerprints.where(F.col("source") == "orders")
     if stored_months - {r.order_ym for r in live.select("order_ym").distinct().collect()}:
         return _rebuild(fresh, store, fingerprints)
-    rebuilt = fresh.where(F.col("order_ym").isin(months))
+    rebuilt = fresh.where(F.col("order_ym").isin(months)) if stored is None else _of_months(sources, months)
     fact = store.replace_partitions(FACT, rebuilt.hint("rebalance", "order_ym"), ["order_ym"])
     _record(store, fingerprints)
     return fact.where(F.col("order_ym").isin(months)).groupBy("order_ym").agg(

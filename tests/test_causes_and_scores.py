@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelscope import jobs
-from parcelscope.plans import causes, cities, promises, scores
+from parcelscope.plans import causes, cities, marts, promises, scores
+from parcelscope.plans.incremental import refresh_fact
 from parcelscope.sources import SCHEMAS, Sources, TableStore
 from parcelscope.streaming.counters import streaming_late_handover_alerts
 from tests.conftest import make_sources
@@ -128,6 +129,21 @@ def test_handover_alerts_in_any_order(spark, tmp_path, order_first):
     assert sorted((r.order_id, r.order_item_id, r.late_days) for r in found) == [("o1", 1, 0.5), ("o2", 1, 2.0)]
 
 
+def test_empty_fact_refreshes_to_a_full_one(spark, data_dir, tmp_path):
+    store, full = TableStore(spark, str(tmp_path)), Sources(spark, os.path.join(data_dir, "sf0.001"))
+    assert refresh_fact(make_sources(spark), store).count() == 0
+    refresh_fact(full, store)
+    expected = marts.fact_order(full)
+    assert store.read("fact_order").count() == expected.count() > 0
+    fewer = Sources(spark, full.folder).override("order_reviews", full.reviews.join(expected.where("order_ym = '2018-02'").select("order_id"), "order_id", "left_anti"))
+    assert [r.order_ym for r in refresh_fact(fewer, store).collect()] == ["2018-02"]
+    columns = expected.columns
+    left = store.read("fact_order").select(*columns)
+    assert left.where("order_ym = '2018-02' AND review_score IS NOT NULL").count() == 0
+    assert left.where("order_ym <> '2018-02'").select("order_id", "review_score").exceptAll(expected.select("order_id", "review_score")).count() == 0
+    assert left.count() == expected.count()
+
+
 def test_empty_partitioned_table_can_be_read(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.publish("t", spark.createDataFrame([], "a long, month string, b double"), partition_by=["month"])
