@@ -5,9 +5,10 @@ lines can only reach the similarity if they share one of their first few words.
 These prefixes are joined; the sizes of the sets and the places of the shared
 word rule out most pairs, and the rest are compared on their full sets.
 
-Long words are rare, so a word's length stands for its rarity and no pass over
-the corpus has to count words. The order only decides how few pairs are
-compared; any order finds the same repeats.
+Words are counted over all lines, in groups that a hash deals them to. So the
+counts have a fixed size whatever the vocabulary, and a frequent word makes its
+whole group frequent. The order only decides how few pairs are compared; any
+order finds the same repeats.
 """
 
 from __future__ import annotations
@@ -21,13 +22,23 @@ from parcelscope.llm.workspace import Workspace, sent_if_small
 SIMILARITY = 75
 #: Words of a line by which it first looks for an earlier one; any number finds the same repeats.
 RAREST = 3
+#: Words are counted in two to the power of this many groups.
+GROUP_BITS = 18
 #: Stands for a missing id: the smallest of all.
 MISSING = -(2**63)
 
 
-def _rare_first(word: Column) -> Column:
-    """A 64-bit name of a word that sorts long words first."""
-    return F.shiftleft((127 - F.least(F.length(word), F.lit(127))).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
+def _word_group(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - GROUP_BITS).cast("int")
+
+
+def _frequencies(texts: DataFrame) -> Column:
+    """For each group of words one byte: how often they occur, as a power of two."""
+    words = texts.select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("word")).where("word != ''")
+    levels = bytearray(1 << GROUP_BITS)
+    for group, n in words.groupBy(_word_group(F.xxhash64("word"))).count().collect():
+        levels[group] = n.bit_length()
+    return F.lit(bytes(levels))
 
 
 def _split_lines(texts: DataFrame) -> DataFrame:
@@ -35,9 +46,15 @@ def _split_lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
 
 
-def _words() -> Column:
-    """The distinct words of ``text``, rare ones first."""
-    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("text", " "), ""), _rare_first)))
+def _words(frequencies: Column) -> Column:
+    """The distinct words of ``text`` as 64-bit names, rare ones first."""
+
+    def name(word_hash: Column) -> Column:
+        level = F.ascii(F.substring(frequencies, _word_group(word_hash) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("long"), 57) + F.shiftrightunsigned(word_hash, 7)
+
+    hashes = F.transform(F.array_remove(F.split("text", " "), ""), lambda word: F.xxhash64(word))
+    return F.sort_array(F.transform(F.array_distinct(hashes), name))
 
 
 def _parity(words: Column | str) -> Column:
@@ -61,23 +78,28 @@ def _sided(frame: DataFrame, side: str, *shared: str) -> DataFrame:
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``(rank_a, rank_b)`` of sets that share a word of ``earlier`` and ``later``, ``a`` first, and may be similar enough."""
+    """Pairs ``(rank_a, rank_b)`` of sets that share a word of ``earlier`` and ``later``, ``a`` first, and may be similar enough.
+
+    The rank of a set that is known to be a repeat is given as its complement, below 0. Such a set is never ``b``.
+    """
     total = F.col("size_a") + F.col("size_b")
     near_in_size = 100 * F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
     shared_at_most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
     possible = ((100 + similarity) * shared_at_most >= similarity * total) & ((100 + similarity) * _differ_at_least("bits") <= (100 - similarity) * total)
     pairs = _sided(later, "b", "word").join(_sided(earlier, "a", "word"), "word")
-    return pairs.where((F.col("rank_a") < F.col("rank_b")) & near_in_size & possible).select("rank_a", "rank_b").distinct()
+    rank_a = F.when(F.col("rank_a") < 0, F.bitwise_not("rank_a")).otherwise(F.col("rank_a"))
+    # Without ``greatest``, Spark would look for missing ranks on one side only and could not reuse the other side's shuffle.
+    return pairs.where((rank_a < F.greatest("rank_b", F.lit(-1))) & near_in_size & possible).select(rank_a.alias("rank_a"), "rank_b").distinct()
 
 
-def _confirmed(work: Workspace, texts: DataFrame, firsts: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
+def _confirmed(work: Workspace, texts: DataFrame, frequencies: Column, firsts: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
     """``(rank)``: every ``b`` of the pairs whose full set is similar enough to that of an earlier ``a``."""
     wanted = firsts.join(pairs.select(F.explode(F.array("rank_a", "rank_b")).alias("rank")).distinct(), "rank", "left_semi")
     wanted = work.keep(wanted.select("rank", "set", "first.doc_id", "first.line"))
     holders = texts.join(sent_if_small(work.keep(wanted.select("doc_id").distinct())), "doc_id", "left_semi")
     # Lines are chosen by number before their words are taken. Rows that share an id may differ in that line, so the set decides.
     lines = _split_lines(holders).join(sent_if_small(wanted), ["doc_id", "line"])
-    sets = lines.withColumn("words", _words()).where(F.xxhash64("words") == F.col("set"))
+    sets = lines.withColumn("words", _words(frequencies)).where(F.xxhash64("words") == F.col("set"))
     sets = work.keep(sets.select("rank", "doc_id", "line", "words", F.size("words").alias("size"), *_fine_parities("words")).dropDuplicates(["rank"]))
 
     sketches = sent_if_small(sets.drop("words"))
@@ -89,7 +111,10 @@ def _confirmed(work: Workspace, texts: DataFrame, firsts: DataFrame, pairs: Data
     both = likely.join(_sided(words, "a"), "rank_a").join(_sided(words, "b"), "rank_b")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     alike = 100 * shared >= similarity * (F.size("words_a") + F.size("words_b") - shared)
-    return work.keep(both.where(alike).select(F.col("rank_b").alias("rank")).distinct())
+    found = work.keep(both.where(alike).select(F.col("rank_b").alias("rank")).distinct())
+    for table in (pairs, wanted, sets):
+        work.drop(table)
+    return found
 
 
 def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -108,9 +133,12 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "lines")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    frequencies = _frequencies(texts)
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * similarity / 100).cast("int") + 1)
-    known = _split_lines(texts).withColumn("words", _words()).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"))
+    # Half of a word's name is enough to find candidates and makes the joined rows shorter.
+    prefix = F.transform(prefix, lambda name: F.shiftright(name, 32).cast("int"))
+    known = _split_lines(texts).withColumn("words", _words(frequencies)).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"))
     known = work.keep(known).where("size > 0")
     place = F.struct("doc_id", "line")
     firsts = known.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "bits")))
@@ -120,10 +148,13 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     tokens = lambda sets, words: sets.select("rank", "size", "bits", F.posexplode(words).alias("at", "word"))
     rarest = tokens(firsts, F.slice("prefix", 1, RAREST))
     leaders = rarest.groupBy("word").agg(*(F.min_by(c, "rank").alias(c) for c in ("size", "bits", "at")), F.min("rank").alias("rank"))
-    settled = _confirmed(work, texts, firsts, work.keep(_candidates(leaders, rarest, similarity)), similarity)
-    still_open = firsts.join(sent_if_small(settled), "rank", "left_anti")
-    pairs = work.keep(_candidates(tokens(firsts, F.col("prefix")), tokens(still_open, F.col("prefix")), similarity))
-    settled = settled.union(_confirmed(work, texts, firsts, pairs, similarity)).withColumn("settled", F.lit(True))
+    settled = _confirmed(work, texts, frequencies, firsts, work.keep(_candidates(leaders, rarest, similarity)), similarity)
+    marked = firsts.join(sent_if_small(settled.withColumn("settled", F.lit(True))), "rank", "left")
+    marked = marked.withColumn("rank", F.when(F.col("settled"), F.bitwise_not("rank")).otherwise(F.col("rank")))
+    # Both sides of this join are the same rows, so Spark shuffles them once.
+    all_tokens = tokens(marked, F.col("prefix"))
+    pairs = work.keep(_candidates(all_tokens, all_tokens, similarity))
+    settled = settled.union(_confirmed(work, texts, frequencies, firsts, pairs, similarity)).withColumn("settled", F.lit(True))
 
     repeated = firsts.select("rank", "set", "first", "n").join(settled, "rank", "left").where("settled or n > 1").drop("rank")
     repeats = known.select("set", "doc_id", "line").join(repeated, "set").where(F.col("settled").isNotNull() | (place > F.col("first")))
