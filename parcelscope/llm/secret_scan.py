@@ -16,8 +16,9 @@ false finds.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm.workspace import Workspace
@@ -25,6 +26,8 @@ from parcelscope.llm.workspace import Workspace
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Known forms in the order in which finds at one place are listed. Runs shorter than the least length never match.
 FORMS = {"assign": _ASSIGN, "access": r"AKIA[A-Z0-9]{16,}()", "hex": r"[0-9a-f]{24,}()"}
+#: Lengths are added up in blocks of this many matches.
+BLOCK = 300
 #: Fewest characters of an assigned value.
 LEAST_VALUE = 6
 
@@ -46,6 +49,32 @@ _HEX, _BASE32, _BASE62 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
 _BASE64 = _BASE62 + "+/"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_totals(numbers: Column, levels: int = 2) -> Column:
+    """The sum of an array up to and with each element.
+
+    Appending copies the list so far. So totals are taken in blocks, and where a
+    block begins comes from the totals of the blocks: time grows with the length.
+    """
+    if levels == 1:
+        none = F.array().cast("array<int>")
+        append = lambda totals, n: F.array_append(totals, F.coalesce(F.get(totals, F.size(totals) - 1), F.lit(0)) + n)
+        return F.aggregate(numbers, none, append)
+
+    def shifted(blocks: Column) -> Column:
+        sums = F.transform(blocks, lambda block: F.coalesce(F.get(block, F.size(block) - 1), F.lit(0)))
+        begins = F.zip_with(_running_totals(sums, levels - 1), sums, lambda total, own: total - own)
+        return F.flatten(F.zip_with(blocks, begins, lambda block, begin: F.transform(block, lambda n: n + begin)))
+
+    firsts = lambda array: F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(BLOCK))
+    blocks = lambda array: F.transform(firsts(array), lambda first: _running_totals(F.slice(array, first, F.lit(BLOCK)), 1))
+    return _with(numbers, lambda array: _with(blocks(array), shifted))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` from left to right, as structs of start, end, match and the pattern's own group.
 
@@ -54,17 +83,28 @@ def matches(text: Column, pattern: str) -> Column:
     """
     whole = F.lit(rf"(?s)(.*?)(?:({pattern})|\z)")
     part = lambda group: F.regexp_extract_all(text, whole, F.lit(group))
-    pieces = F.arrays_zip(part(1).alias("gap"), part(2).alias("match"), part(3).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string,value:string>>").alias("found"))
+    pieces = F.zip_with(part(0), F.arrays_zip(part(2).alias("match"), part(3).alias("value")), lambda piece, m: F.struct(F.length(piece).alias("length"), m["match"].alias("match"), m["value"].alias("value")))
 
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.length(piece["gap"])
-        end = begin + F.length(piece["match"])
-        one = F.struct(begin.alias("start"), end.alias("end"), piece["match"].alias("match"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(piece["match"] == "", state["found"]).otherwise(F.array_append(state["found"], one)).alias("found"))
+    def placed(pieces: Column) -> Column:
+        ends = _running_totals(F.transform(pieces, lambda piece: piece["length"]))
+        place = lambda piece, end: F.struct((end - F.length(piece["match"])).alias("start"), end.alias("end"), piece["match"].alias("match"), piece["value"].alias("value"))
+        return F.filter(F.zip_with(pieces, ends, place), lambda m: m["match"] != "")
 
     none = F.array().cast("array<struct<start:int,end:int,match:string,value:string>>")
-    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(pieces, start, step, lambda state: state["found"])).otherwise(none)
+    return F.when(F.rlike(text, F.lit(pattern)), _with(pieces, placed)).otherwise(none)
+
+
+def _unknown(found: DataFrame) -> DataFrame:
+    """``(row, start, end, match)``: the long strings that overlap no known form."""
+    known = F.transform(F.concat(*FORMS), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit(None).cast("string").alias("match")))
+    long = F.transform("long", lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["match"].alias("match")))
+    spans = found.where(F.size("long") > 0).select("row", F.explode(F.concat(known, long)).alias("m")).select("row", "m.*").distinct()
+    by_row = Window.partitionBy("row")
+    if_known = lambda c: F.when(F.col("match").isNull(), F.col(c))
+    spans = spans.withColumn("last_end", F.max(if_known("end")).over(by_row.orderBy("start")))
+    spans = spans.withColumn("next_start", F.min(if_known("start")).over(by_row.orderBy(F.desc("start"))))
+    free = (F.coalesce("last_end", F.lit(0)) <= F.col("start")) & (F.col("next_start").isNull() | (F.col("next_start") >= F.col("end")))
+    return spans.where(F.col("match").isNotNull() & free).select("row", "start", "end", "match")
 
 
 def _spans(kind: str, rank: int, found: Column) -> Column:
@@ -143,11 +183,8 @@ def find_secrets(docs: DataFrame, false_finds: float = FALSE_FINDS) -> DataFrame
     base["assign"] = F.filter(base["assign"], lambda m: F.length(m["value"]) >= LEAST_VALUE)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), *(v.alias(k) for k, v in base.items()), matches(text, CANDIDATE).alias("long"), F.array_distinct(F.regexp_extract_all(text, F.lit(PLAIN), F.lit(0))).alias("words"))
     found = work.keep(rows)
-    known = F.concat(*FORMS)
-    free = F.filter("long", lambda m: ~F.exists(F.col("known"), lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
-    candidates = found.withColumn("known", known).select("row", F.explode(free).alias("m")).select("row", "m.start", "m.end", "m.match").distinct()
     words = found.select(F.explode("words").alias("match")).distinct()
-    strings = _random_strings(candidates, words, work, false_finds).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("random"))
+    strings = _random_strings(_unknown(found), words, work, false_finds).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("random"))
     return found.join(strings, "row", "left").select("doc_id", *FORMS, F.coalesce("random", F.array().cast("array<struct<start:int,end:int>>")).alias("random"))
 
 

@@ -45,6 +45,26 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert found[102].spans == found[103].spans == found[5].spans == ""
 
 
+def test_known_secrets_against_a_plain_scan(spark):
+    forms = {
+        "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"AKIA[A-Z0-9]+",
+        "hex": r"[0-9a-f]+",
+    }
+    long_enough = {"assign": lambda m: len(m[1]) >= 6, "access": lambda m: len(m[0]) >= 20, "hex": lambda m: len(m[0]) >= 24}
+    rnd = random.Random(6)
+    # Credentials made up for this test.
+    parts = ["token=abc", "Secret: 'abcdef12'", "AKIA" + "A1" * 8, "AKIA12", "0f" * 12, "api_key==" + "9a" * 13, "é😀", "\n", "plain words", "password"]
+    rows = [(i, " ".join(rnd.choice(parts) for _ in range(n))) for i, n in enumerate([1, 5, 40, 299, 300, 301, 3000])] + [(90, None), (91, "")]
+    found = {r.doc_id: r for r in secret_scan.secret_digests(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for doc_id, text in rows:
+        spans = [(m.start(), rank, m.end(), kind) for rank, kind in enumerate(forms) for m in re.finditer(forms[kind], text or "") if long_enough[kind](m)]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
+        row = found[doc_id]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[3] == kind for s in spans) for kind in forms]
+
+
 def test_random_strings_with_few_words_or_many_identifiers(spark):
     rnd = random.Random(4)
     signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
