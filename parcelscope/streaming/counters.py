@@ -38,7 +38,8 @@ def upsert_by_key(store: TableStore, name: str, updates: DataFrame, key: list[st
         merged = kept.unionByName(updates)
     else:
         merged = updates
-    store.publish(name, merged.coalesce(1))
+    # A shuffle to one file: ``coalesce`` would run all partitions of the stream's state in one task.
+    store.publish(name, merged.repartition(1))
 
 
 def streaming_monthly_order_counts(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,11 +7,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from parcelscope.plans.marts import fact_order, item_rollup, order_items_geo
-from parcelscope.sources import Sources
+from parcelscope.sources import Sources, TableStore
 from parcelscope.streaming.anomalies import delay_anomaly_detection, delivered_transit, mid_distance
-from parcelscope.streaming.counters import streaming_late_delivery_alerts, streaming_monthly_order_counts
+from parcelscope.streaming.counters import streaming_late_delivery_alerts, streaming_monthly_order_counts, upsert_by_key
 from parcelscope.streaming.fact import STREAM_FACT_COLUMNS, FactUpkeep, streaming_fact_order, tagged_union
 
 STREAMED = ("shop_orders", "order_items", "order_reviews")
@@ -65,6 +67,17 @@ def test_monthly_counts_count_each_row_once(spark, landing):
     assert rerun == expected
 
 
+def test_updates_are_computed_in_parallel_and_written_to_one_file(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    for _ in range(2):
+        upsert_by_key(store, "counts", spark.range(0, 8, 1, 4).withColumn("task", task("id")), ["id"])
+        rows = store.read("counts")
+        assert sorted(r.id for r in rows.collect()) == list(range(8))
+        assert rows.select("task").distinct().count() == 4
+        assert len(rows.inputFiles()) == 1
+
+
 def test_late_alerts_once_per_order(spark, landing):
     alerts = streaming_late_delivery_alerts(spark, landing, files_per_batch=1)
     orders = Sources(spark, landing).orders_typed
