@@ -84,16 +84,47 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _long_sketches(shingles: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """As ``SKETCH``, but with two to four bits for each shingle, so that sketches of long texts tell them apart too.
+
+    The number of 64-bit words is a power of two. One half of a sketch XOR the other is the sketch of half the length.
+    """
+    sizes = np.diff(begins)
+    words = 1 << np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(words)])
+    place = np.repeat(starts[:-1], sizes) + (shingles >> np.uint64(6) & np.repeat(words - 1, sizes).astype(np.uint64)).astype(np.int64)
+    sketches = np.zeros(starts[-1], np.uint64)
+    np.bitwise_xor.at(sketches, place, np.uint64(1) << (shingles & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(sketches.view(np.int64)))
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, shingles, begins in shingle_sets(batch.column(1)):
             sets = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), sets], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), sets, _long_sketches(shingles, begins)], ["id", "shingles", "sketch"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Of the candidate pairs ``(a, b)``, those similar enough on their full sets."""
-    left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
+def _bits_apart(a: str, b: str) -> F.Column:
+    """In how many bits two long sketches differ, at the length of the shorter; 0 if one is over twice as long."""
+    length = F.least(F.size(a), F.size(b))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    halved = lambda c: F.when(F.size(c) == length, F.col(c)).otherwise(F.zip_with(F.slice(c, 1, length), F.slice(c, length + 1, length), xor))
+    bits = F.aggregate(F.zip_with(halved(a), halved(b), xor), F.lit(0), lambda n, x: n + F.bit_count(x))
+    return F.when(F.greatest(F.size(a), F.size(b)) <= 2 * length, bits).otherwise(0)
+
+
+def _confirmed(work: Workspace, pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Of the candidate pairs ``(a, b)``, those similar enough on their full sets.
+
+    Nearly all candidates fall on their long sketches, so few full sets have to move.
+    """
+    sketches = sets.select("id", "sketch", F.size("shingles").alias("size"))
+    sketched = pairs.join(sketches.toDF("b", "sketch_b", "size_b"), "b").join(sketches.toDF("a", "sketch_a", "size_a"), "a")
+    possible = (100 + similarity) * _bits_apart("sketch_a", "sketch_b") <= (100 - similarity) * (F.col("size_a") + F.col("size_b"))
+    pairs = work.keep(sketched.where(possible).select("a", "b"))
+    named = lambda side: sets.join(sent_if_small(work.keep(pairs.select(F.col(side).alias("id")).distinct())), "id", "left_semi").select("id", "shingles")
+    left, right = named("a").toDF("a", "of_a"), named("b").toDF("b", "of_b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
     return pairs.join(right, "b").join(left, "a").where(100 * shared >= similarity * union).select("a", "b")
@@ -158,7 +189,7 @@ def _link(work: Workspace, texts: DataFrame, nodes: DataFrame, similarity: int)
     rows = work.keep(keys.join(_shared(keys), "key").select("key", "from_left", "from_right", "id", F.col("id").alias("component")))
     most = nodes.count() * GROUPS * GROUPS * PAIRS_PER_ROW
     wanted = work.keep(nodes.join(rows.select("id").distinct(), "id", "left_semi").select("id", "first.doc_id", "first.text_hash"))
-    sets = work.keep(texts.join(sent_if_small(wanted), ["doc_id", "text_hash"]).select("id", "text").mapInArrow(_sets, "id long, shingles array<long>"))
+    sets = work.keep(texts.join(sent_if_small(wanted), ["doc_id", "text_hash"]).select("id", "text").mapInArrow(_sets, "id long, shingles array<long>, sketch array<long>"))
     if sets.count() > wanted.count():  # rows repeated with id and text
         sets = work.keep(sets.dropDuplicates(["id"]))
     facts = ("n_shingles", *SKETCH)
@@ -183,7 +214,7 @@ def _link(work: Workspace, texts: DataFrame, nodes: DataFrame, similarity: int)
         mates = rest if last else rest.where("id = leader")
         wanted_pair = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & possible
         pairs = sided(rest, "b").join(sided(mates, "a"), "key").where(wanted_pair & _first_shared() if last else wanted_pair)
-        found = _confirmed(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), sets, similarity)
+        found = _confirmed(work, pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), sets, similarity)
         links = work.keep(found if links is None else links.union(found))
         if last:
             break

@@ -69,6 +69,18 @@ def test_near_duplicate_groups(spark, shared):
     assert as_rows(near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA))) == sorted(expected, key=str)
 
 
+def test_long_texts_are_told_apart_before_their_sets_move(spark):
+    texts = {"whole": range(3400), "near": range(250, 3400), "longer": range(4200), "half": [*range(1700), *range(9000, 10700)]}
+    frame = spark.createDataFrame([(k, " ".join(f"w{i}" for i in v)) for k, v in texts.items()], "id string, text string")
+    sets = frame.mapInArrow(near_dedup._sets, "id string, shingles array<long>, sketch array<long>")
+    pairs = sets.toDF("a", "of_a", "sketch_a").crossJoin(sets.toDF("b", "of_b", "sketch_b")).where("a = 'whole'")
+    rows = pairs.select("b", near_dedup._bits_apart("sketch_a", "sketch_b").alias("bits"), "of_a", "of_b").collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert r.bits <= len(set(r.of_a) ^ set(r.of_b))
+        assert (175 * r.bits > 25 * (len(r.of_a) + len(r.of_b))) == (r.b == "half")
+
+
 def test_repeated_lines(spark):
     rows = [(d, None if t is None else t.replace(" w1 ", "\n")) for d, t in documents(n=60)]
     lines = [((key(d), i), {w for w in line.split(" ") if w}) for d, t in rows for i, line in enumerate((t or "").split("\n"))]
