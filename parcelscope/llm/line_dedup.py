@@ -32,13 +32,17 @@ def _word_group(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - GROUP_BITS).cast("int")
 
 
-def _frequencies(texts: DataFrame) -> Column:
-    """For each group of words one byte: how often they occur, as a power of two."""
+def _frequencies(work: Workspace, texts: DataFrame) -> Column:
+    """For each group of words one byte: how often they occur, as a power of two.
+
+    They are read from a table of one row. As a constant, they would be spelt out in every plan that the driver keeps.
+    """
     words = texts.select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("word")).where("word != ''")
-    levels = bytearray(1 << GROUP_BITS)
-    for group, n in words.groupBy(_word_group(F.xxhash64("word"))).count().collect():
-        levels[group] = n.bit_length()
-    return F.lit(bytes(levels))
+    counts = words.groupBy(_word_group(F.xxhash64("word")).alias("id")).count()
+    level = F.when(F.col("count") > 0, F.length(F.bin("count"))).otherwise(0)
+    levels = texts.sparkSession.range(1 << GROUP_BITS).join(counts, "id", "left").select(F.struct("id", F.lpad(F.hex(level), 2, "0").alias("level")).alias("group"))
+    in_order = F.array_sort(F.collect_list("group"))["level"]
+    return work.keep(levels.agg(F.unhex(F.array_join(in_order, "")).alias("levels"))).scalar()
 
 
 def _split_lines(texts: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def _confirmed(work: Workspace, texts: DataFrame, frequencies: Column, firsts: D
     holders = texts.join(sent_if_small(work.keep(wanted.select("doc_id").distinct())), "doc_id", "left_semi")
     # Lines are chosen by number before their words are taken. Rows that share an id may differ in that line, so the set decides.
     lines = _split_lines(holders).join(sent_if_small(wanted), ["doc_id", "line"])
-    sets = lines.withColumn("words", _words(frequencies)).where(F.xxhash64("words") == F.col("set"))
+    sets = lines.withColumn("levels", frequencies).withColumn("words", _words(F.col("levels"))).where(F.xxhash64("words") == F.col("set"))
     sets = work.keep(sets.select("rank", "doc_id", "line", "words", F.size("words").alias("size"), *_fine_parities("words")).dropDuplicates(["rank"]))
 
     sketches = sent_if_small(sets.drop("words"))
@@ -133,12 +137,12 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "lines")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    frequencies = _frequencies(texts)
+    frequencies = _frequencies(work, texts)
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * similarity / 100).cast("int") + 1)
     # Half of a word's name is enough to find candidates and makes the joined rows shorter.
     prefix = F.transform(prefix, lambda name: F.shiftright(name, 32).cast("int"))
-    known = _split_lines(texts).withColumn("words", _words(frequencies)).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"))
+    known = _split_lines(texts).withColumn("levels", frequencies).withColumn("words", _words(F.col("levels"))).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"))
     known = work.keep(known).where("size > 0")
     place = F.struct("doc_id", "line")
     firsts = known.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "bits")))

@@ -5,8 +5,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelscope.llm import line_dedup, near_dedup, passage_dedup, suffix_dedup
+from parcelscope.llm.workspace import Workspace
 from tests.llm.texts import SCHEMA, as_rows, documents
 
 LOWEST = -(2**63)
@@ -95,6 +97,15 @@ def test_repeated_lines(spark):
     assert left == Counter(d for d, _ in rows)
 
 
+def test_word_counts_stay_out_of_plans(spark):
+    frame = spark.createDataFrame([(1, "a b\na"), (2, "a  a a")], SCHEMA)
+    counts = frame.select(line_dedup._frequencies(Workspace(spark, "test"), frame).alias("levels"))
+    levels = counts.first().levels
+    assert len(levels) == 1 << line_dedup.GROUP_BITS
+    assert sorted(level for level in levels if level) == [1, 3]
+    assert len(counts._jdf.queryExecution().toString()) < 20_000
+
+
 def test_large_group_of_line_variants(spark):
     vary = lambda i: {f"{'w' * (j % 9 + 1)}{j}" for j in range(24) if j not in (i % 24, i // 24)} | {f"other{i % 7}"}
     sets = [vary(i) for i in range(300)]
