@@ -24,6 +24,8 @@ SIMILARITY = 75
 RAREST = 3
 #: Words are counted in two to the power of this many groups.
 GROUP_BITS = 18
+#: Lines of this many words and more have a second sketch: one of 64 bits can't tell them apart.
+LONG_LINE = 48
 #: Stands for a missing id: the smallest of all.
 MISSING = -(2**63)
 
@@ -77,6 +79,17 @@ def _differ_at_least(*sketches: str) -> Column:
     return sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in sketches), F.lit(0))
 
 
+def _odd_parity(words: str, size: Column) -> Column:
+    """For long lines, the sketch of about half their words. The rest of :func:`_parity` is that of the other half."""
+    return F.when(size >= LONG_LINE, _parity(F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(1) == 1)))
+
+
+def _bits_apart() -> Column:
+    """In how many bits the sketches of two lines differ: both halves apart if both lines are long."""
+    whole, odd = (F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b")) for c in ("bits", "odd"))
+    return F.coalesce(F.bit_count(odd) + F.bit_count(whole.bitwiseXOR(odd)), F.bit_count(whole))
+
+
 def _sided(frame: DataFrame, side: str, *shared: str) -> DataFrame:
     return frame.select(*(F.col(c) if c in shared else F.col(c).alias(f"{c}_{side}") for c in frame.columns))
 
@@ -89,7 +102,7 @@ def _candidates(earlier: DataFrame, later: DataFrame, similarity: int) -> DataFr
     total = F.col("size_a") + F.col("size_b")
     near_in_size = 100 * F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
     shared_at_most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    possible = ((100 + similarity) * shared_at_most >= similarity * total) & ((100 + similarity) * _differ_at_least("bits") <= (100 - similarity) * total)
+    possible = ((100 + similarity) * shared_at_most >= similarity * total) & ((100 + similarity) * _bits_apart() <= (100 - similarity) * total)
     pairs = _sided(later, "b", "word").join(_sided(earlier, "a", "word"), "word")
     rank_a = F.when(F.col("rank_a") < 0, F.bitwise_not("rank_a")).otherwise(F.col("rank_a"))
     # Without ``greatest``, Spark would look for missing ranks on one side only and could not reuse the other side's shuffle.
@@ -142,16 +155,16 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * similarity / 100).cast("int") + 1)
     # Half of a word's name is enough to find candidates and makes the joined rows shorter.
     prefix = F.transform(prefix, lambda name: F.shiftright(name, 32).cast("int"))
-    known = _split_lines(texts).withColumn("levels", frequencies).withColumn("words", _words(F.col("levels"))).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"))
+    known = _split_lines(texts).withColumn("levels", frequencies).withColumn("words", _words(F.col("levels"))).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"), _odd_parity("words", size).alias("odd"))
     known = work.keep(known).where("size > 0")
     place = F.struct("doc_id", "line")
-    firsts = known.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "bits")))
+    firsts = known.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "bits", "odd")))
     # One number that names a set and says where it stands in the order of first lines keeps the joined rows short.
     firsts = work.keep(firsts.orderBy("first").withColumn("rank", F.monotonically_increasing_id()))
 
-    tokens = lambda sets, words: sets.select("rank", "size", "bits", F.posexplode(words).alias("at", "word"))
+    tokens = lambda sets, words: sets.select("rank", "size", "bits", "odd", F.posexplode(words).alias("at", "word"))
     rarest = tokens(firsts, F.slice("prefix", 1, RAREST))
-    leaders = rarest.groupBy("word").agg(*(F.min_by(c, "rank").alias(c) for c in ("size", "bits", "at")), F.min("rank").alias("rank"))
+    leaders = rarest.groupBy("word").agg(*(F.min_by(c, "rank").alias(c) for c in ("size", "bits", "odd", "at")), F.min("rank").alias("rank"))
     settled = _confirmed(work, texts, frequencies, firsts, work.keep(_candidates(leaders, rarest, similarity)), similarity)
     marked = firsts.join(sent_if_small(settled.withColumn("settled", F.lit(True))), "rank", "left")
     marked = marked.withColumn("rank", F.when(F.col("settled"), F.bitwise_not("rank")).otherwise(F.col("rank")))
