@@ -16,7 +16,10 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     shorten by about half. Only pairs of ids move, and a node with very many
     links is reduced to one minimum before the shuffle.
     """
+    # Edges are distinct, so their number and the XOR of their hashes tell whether a step changed them, without a shuffle.
+    state = lambda table: table.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
     edges = work.keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    now = state(edges)
     while True:
         both = edges.union(edges.select("b", "a").toDF("a", "b"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -28,10 +31,9 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
             .select("e.*").where("a <> b").distinct()
         )
         after = work.keep(small)
-        changed = after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty()
         work.drop(edges)
-        edges = after
-        if changed:
+        edges, before, now = after, now, state(after)
+        if now == before:
             break
     roots = edges.select(F.col("b").alias("id")).distinct()
     return edges.toDF("id", "component").union(roots.select("id", F.col("id").alias("component")))

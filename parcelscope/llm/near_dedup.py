@@ -169,10 +169,22 @@ def _shared(keys: DataFrame) -> DataFrame:
     return keys.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest").select("key")
 
 
+def _open_buckets(rows: DataFrame) -> DataFrame:
+    """``(key, leader, main, pairs)`` of the buckets whose nodes are in several components.
+
+    Only nodes outside the largest component, ``main``, need to be compared with the others, which takes so many ``pairs``.
+    A large group that is already linked thus costs nothing for the pairs within it.
+    """
+    parts = rows.groupBy("key", "component").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+    buckets = parts.groupBy("key").agg(F.min("leader").alias("leader"), F.max_by("component", "n").alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
+    return buckets.where("n > most").select("key", "leader", "main", ((F.col("n") - F.col("most")) * F.col("n")).alias("pairs"))
+
+
 def _first_shared() -> F.Column:
     """Whether two nodes meet in no earlier table than this one, so that a pair leaves one table only."""
-    first = lambda side, places: F.coalesce(*(F.when(F.col(f"{side}_a")[i] == F.col(f"{side}_b")[i], F.lit(place)) for i, place in enumerate(places)))
-    return (first("left", range(GROUPS)) == F.col("from_left_a")) & (first("right", range(GROUPS, 2 * GROUPS)) == F.col("from_right_a"))
+    # Spelt out for each place, this would make the join's condition too long for the JVM to compile.
+    first = lambda side: F.array_position(F.zip_with(f"{side}_a", f"{side}_b", lambda a, b: a == b), True) - 1
+    return (first("left") == F.col("from_left_a")) & (first("right") + GROUPS == F.col("from_right_a"))
 
 
 def _link(work: Workspace, texts: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
@@ -195,26 +207,29 @@ def _link(work: Workspace, texts: DataFrame, nodes: DataFrame, similarity: int)
     facts = ("n_shingles", *SKETCH)
     carried = ("from_left", "from_right", *facts)
     rows = work.keep(rows.join(nodes.select("id", *facts), "id").select("key", "id", "component", *carried))
-    sided = lambda frame, side: frame.select("key", *(F.col(c).alias(f"{c}_{side}") for c in frame.columns if c not in ("key", "leader", "n")))
+    sided = lambda frame, side: frame.select("key", *(F.col(c).alias(f"{c}_{side}") for c in frame.columns if c not in ("key", "leader", "pairs")))
 
     size_a, size_b = F.col("n_shingles_a"), F.col("n_shingles_b")
     bits = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
     possible = (100 * F.least(size_a, size_b) >= similarity * F.greatest(size_a, size_b)) & ((100 + similarity) * bits <= (100 - similarity) * (size_a + size_b))
     links = None
     while True:
-        open_ = rows.groupBy("key").agg(F.min("id").alias("leader"), F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("n"))
-        open_ = work.keep(open_.where("one < other").select("key", "leader", "n"))
-        pairs_left = open_.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
+        open_ = work.keep(_open_buckets(rows))
+        pairs_left = open_.agg(F.sum("pairs")).first()[0]
         if not pairs_left:
             break
         last = links is not None and pairs_left <= most
         rest = rows.join(open_, "key")
         if last:
             rest = rest.join(nodes.select("id", "left", "right"), "id")
-        mates = rest if last else rest.where("id = leader")
-        wanted_pair = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & possible
-        pairs = sided(rest, "b").join(sided(mates, "a"), "key").where(wanted_pair & _first_shared() if last else wanted_pair)
-        found = _confirmed(work, pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), sets, similarity)
+        apart = (F.col("component_a") != F.col("component_b")) & possible
+        if last:
+            # A pair with the main component comes up once, any other pair from both of its ends.
+            once = (F.col("component_a") == F.col("main_b")) | (F.col("id_a") < F.col("id_b"))
+            pairs = sided(rest.where("component != main"), "b").join(sided(rest, "a"), "key").where(once & apart & _first_shared())
+        else:
+            pairs = sided(rest, "b").join(sided(rest.where("id = leader"), "a"), "key").where((F.col("id_a") < F.col("id_b")) & apart)
+        found = _confirmed(work, pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct(), sets, similarity)
         links = work.keep(found if links is None else links.union(found))
         if last:
             break

@@ -83,6 +83,12 @@ def test_long_texts_are_told_apart_before_their_sets_move(spark):
         assert (175 * r.bits > 25 * (len(r.of_a) + len(r.of_b))) == (r.b == "half")
 
 
+def test_linked_groups_are_not_compared_within(spark):
+    linked = [("big", i, 0) for i in range(1000)]
+    rows = spark.createDataFrame([*linked, ("big", 1000, 1000), ("done", 1, 0), ("done", 2, 0)], "key string, id long, component long")
+    assert [tuple(r) for r in near_dedup._open_buckets(rows).collect()] == [("big", 0, 0, 1001)]
+
+
 def test_repeated_lines(spark):
     rows = [(d, None if t is None else t.replace(" w1 ", "\n")) for d, t in documents(n=60)]
     lines = [((key(d), i), {w for w in line.split(" ") if w}) for d, t in rows for i, line in enumerate((t or "").split("\n"))]
