@@ -21,11 +21,18 @@ from parcelscope.llm.workspace import Workspace, sent_if_small
 #: Jaccard similarity from which lines are repeats, in hundredths.
 SIMILARITY = 75
 #: Words of a line by which it first looks for an earlier one; any number finds the same repeats.
-RAREST = 3
+#: They are spread over its prefix: the rarest may be its own, while a large group of variants shares the less rare ones.
+SPREAD = 4
 #: Words are counted in two to the power of this many groups.
 GROUP_BITS = 18
 #: Lines of this many words and more have a second sketch: one of 64 bits can't tell them apart.
 LONG_LINE = 48
+#: Lines of this many words and more have two sketches besides, for the same reason.
+VERY_LONG_LINE = 112
+#: With so many earlier lines that hold one of these words is a line compared first; any number finds the same repeats.
+LEADERS = 8
+#: What is known of a set without its words.
+FACTS = ("size", "bits", "odd", "upper_even", "upper_odd")
 #: Stands for a missing id: the smallest of all.
 MISSING = -(2**63)
 
@@ -39,7 +46,7 @@ def _frequencies(work: Workspace, texts: DataFrame) -> Column:
 
     They are read from a table of one row. As a constant, they would be spelt out in every plan that the driver keeps.
     """
-    words = texts.select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("word")).where("word != ''")
+    words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")).where("word != ''")
     counts = words.groupBy(_word_group(F.xxhash64("word")).alias("id")).count()
     level = F.when(F.col("count") > 0, F.length(F.bin("count"))).otherwise(0)
     levels = texts.sparkSession.range(1 << GROUP_BITS).join(counts, "id", "left").select(F.struct("id", F.lpad(F.hex(level), 2, "0").alias("level")).alias("group"))
@@ -90,6 +97,19 @@ def _bits_apart() -> Column:
     return F.coalesce(F.bit_count(odd) + F.bit_count(whole.bitwiseXOR(odd)), F.bit_count(whole))
 
 
+def _quarter_parities(words: str, size: Column) -> list[Column]:
+    """For very long lines, sketches of half the words in each half that :func:`_odd_parity` makes."""
+    quarter = lambda i: F.when(size >= VERY_LONG_LINE, _parity(F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(3) == i)))
+    return [quarter(2).alias("upper_even"), quarter(3).alias("upper_odd")]
+
+
+def _quarter_bits_apart() -> Column:
+    """As :func:`_bits_apart`, but by all four quarters; 0 unless both lines are very long."""
+    whole, odd, upper_even, upper_odd = (F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b")) for c in FACTS[1:])
+    quarters = (upper_even, upper_odd, odd.bitwiseXOR(upper_odd), whole.bitwiseXOR(odd).bitwiseXOR(upper_even))
+    return F.coalesce(sum((F.bit_count(q) for q in quarters), F.lit(0)), F.lit(0))
+
+
 def _sided(frame: DataFrame, side: str, *shared: str) -> DataFrame:
     return frame.select(*(F.col(c) if c in shared else F.col(c).alias(f"{c}_{side}") for c in frame.columns))
 
@@ -102,7 +122,9 @@ def _candidates(earlier: DataFrame, later: DataFrame, similarity: int) -> DataFr
     total = F.col("size_a") + F.col("size_b")
     near_in_size = 100 * F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
     shared_at_most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    possible = ((100 + similarity) * shared_at_most >= similarity * total) & ((100 + similarity) * _bits_apart() <= (100 - similarity) * total)
+    differ_at_most = (100 - similarity) * total
+    possible = ((100 + similarity) * shared_at_most >= similarity * total) & ((100 + similarity) * _bits_apart() <= differ_at_most)
+    possible = possible & ((100 + similarity) * _quarter_bits_apart() <= differ_at_most)
     pairs = _sided(later, "b", "word").join(_sided(earlier, "a", "word"), "word")
     rank_a = F.when(F.col("rank_a") < 0, F.bitwise_not("rank_a")).otherwise(F.col("rank_a"))
     # Without ``greatest``, Spark would look for missing ranks on one side only and could not reuse the other side's shuffle.
@@ -144,7 +166,7 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     Documents without such lines have no row.
 
     A line is a repeat as soon as one earlier line resembles it. So each line is
-    first compared with the earliest lines that hold its rarest words, which
+    first compared with a few early lines that hold some of its rarer words, which
     settles nearly all of a large group of variants at a cost that grows with
     their number. Only lines still open are then joined with all earlier ones.
     """
@@ -155,17 +177,18 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * similarity / 100).cast("int") + 1)
     # Half of a word's name is enough to find candidates and makes the joined rows shorter.
     prefix = F.transform(prefix, lambda name: F.shiftright(name, 32).cast("int"))
-    known = _split_lines(texts).withColumn("levels", frequencies).withColumn("words", _words(F.col("levels"))).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"), _odd_parity("words", size).alias("odd"))
+    known = _split_lines(texts).withColumn("levels", frequencies).withColumn("words", _words(F.col("levels"))).select("doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"), _parity("words").alias("bits"), _odd_parity("words", size).alias("odd"), *_quarter_parities("words", size))
     known = work.keep(known).where("size > 0")
     place = F.struct("doc_id", "line")
-    firsts = known.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "bits", "odd")))
+    firsts = known.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("prefix", *FACTS)))
     # One number that names a set and says where it stands in the order of first lines keeps the joined rows short.
     firsts = work.keep(firsts.orderBy("first").withColumn("rank", F.monotonically_increasing_id()))
 
-    tokens = lambda sets, words: sets.select("rank", "size", "bits", "odd", F.posexplode(words).alias("at", "word"))
-    rarest = tokens(firsts, F.slice("prefix", 1, RAREST))
-    leaders = rarest.groupBy("word").agg(*(F.min_by(c, "rank").alias(c) for c in ("size", "bits", "odd", "at")), F.min("rank").alias("rank"))
-    settled = _confirmed(work, texts, frequencies, firsts, work.keep(_candidates(leaders, rarest, similarity)), similarity)
+    tokens = lambda sets, words: sets.select("rank", *FACTS, F.posexplode(words).alias("at", "word"))
+    spread = tokens(firsts, F.col("prefix")).where(F.col("at") % F.ceil((F.col("size") * (100 - similarity) / 100 + 1) / SPREAD) == 0)
+    # Lines with a word are dealt to a few groups, and the earliest of each group leads.
+    leaders = spread.groupBy("word", F.pmod("rank", F.lit(LEADERS)).alias("group")).agg(*(F.min_by(c, "rank").alias(c) for c in (*FACTS, "at")), F.min("rank").alias("rank")).drop("group")
+    settled = _confirmed(work, texts, frequencies, firsts, work.keep(_candidates(leaders, spread, similarity)), similarity)
     marked = firsts.join(sent_if_small(settled.withColumn("settled", F.lit(True))), "rank", "left")
     marked = marked.withColumn("rank", F.when(F.col("settled"), F.bitwise_not("rank")).otherwise(F.col("rank")))
     # Both sides of this join are the same rows, so Spark shuffles them once.

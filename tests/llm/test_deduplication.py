@@ -125,6 +125,19 @@ def test_long_lines_are_told_apart_by_their_sketches(spark):
             assert 175 * r.apart > 25 * (r.size_a + r.size_b)
 
 
+def test_very_long_lines_are_told_apart_by_their_sketches(spark):
+    lines = {"whole": range(300), "near": range(25, 300), "short": range(90), "other": range(500, 800)}
+    frame = spark.createDataFrame([(k, list(v)) for k, v in lines.items()], "id string, words array<long>")
+    frame = frame.withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
+    size = F.size("words")
+    sketches = frame.select("id", size.alias("size"), line_dedup._parity("words").alias("bits"), line_dedup._odd_parity("words", size).alias("odd"), *line_dedup._quarter_parities("words", size))
+    pairs = line_dedup._sided(sketches, "a").crossJoin(line_dedup._sided(sketches, "b"))
+    for r in pairs.withColumn("apart", line_dedup._quarter_bits_apart()).collect():
+        assert r.apart <= len(set(lines[r.id_a]) ^ set(lines[r.id_b]))
+        if {r.id_a, r.id_b} == {"whole", "other"}:
+            assert 175 * r.apart > 25 * (r.size_a + r.size_b)
+
+
 def test_large_group_of_line_variants(spark):
     vary = lambda i: {f"{'w' * (j % 9 + 1)}{j}" for j in range(24) if j not in (i % 24, i // 24)} | {f"other{i % 7}"}
     sets = [vary(i) for i in range(300)]
