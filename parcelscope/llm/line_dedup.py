@@ -24,7 +24,7 @@ SIMILARITY = 75
 #: They are spread over its prefix: the rarest may be its own, while a large group of variants shares the less rare ones.
 SPREAD = 4
 #: Words are counted in two to the power of this many groups.
-GROUP_BITS = 18
+GROUP_BITS = 20
 #: Lines of this many words and more have a second sketch: one of 64 bits can't tell them apart.
 LONG_LINE = 48
 #: Lines of this many words and more have two sketches besides, for the same reason.
@@ -42,16 +42,16 @@ def _word_group(word_hash: Column) -> Column:
 
 
 def _frequencies(work: Workspace, texts: DataFrame) -> Column:
-    """For each group of words one byte: how often they occur, as a power of two.
+    """For each group of words a small number: how often they occur, as a power of two.
 
     They are read from a table of one row. As a constant, they would be spelt out in every plan that the driver keeps.
     """
     words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")).where("word != ''")
     counts = words.groupBy(_word_group(F.xxhash64("word")).alias("id")).count()
     level = F.when(F.col("count") > 0, F.length(F.bin("count"))).otherwise(0)
-    levels = texts.sparkSession.range(1 << GROUP_BITS).join(counts, "id", "left").select(F.struct("id", F.lpad(F.hex(level), 2, "0").alias("level")).alias("group"))
+    levels = texts.sparkSession.range(1 << GROUP_BITS).join(counts, "id", "left").select(F.struct("id", level.cast("byte").alias("level")).alias("group"))
     in_order = F.array_sort(F.collect_list("group"))["level"]
-    return work.keep(levels.agg(F.unhex(F.array_join(in_order, "")).alias("levels"))).scalar()
+    return work.keep(levels.agg(in_order.alias("levels"))).scalar()
 
 
 def _split_lines(texts: DataFrame) -> DataFrame:
@@ -62,12 +62,11 @@ def _split_lines(texts: DataFrame) -> DataFrame:
 def _words(frequencies: Column) -> Column:
     """The distinct words of ``text`` as 64-bit names, rare ones first."""
 
-    def name(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(frequencies, _word_group(word_hash) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 57) + F.shiftrightunsigned(word_hash, 7)
+    def name(word: Column) -> Column:
+        word_hash = F.xxhash64(word)
+        return F.shiftleft(F.get(frequencies, _word_group(word_hash)).cast("long"), 57) + F.shiftrightunsigned(word_hash, 7)
 
-    hashes = F.transform(F.array_remove(F.split("text", " "), ""), lambda word: F.xxhash64(word))
-    return F.sort_array(F.transform(F.array_distinct(hashes), name))
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("text", " "), ""), name)))
 
 
 def _parity(words: Column | str) -> Column:
@@ -114,33 +113,59 @@ def _sided(frame: DataFrame, side: str, *shared: str) -> DataFrame:
     return frame.select(*(F.col(c) if c in shared else F.col(c).alias(f"{c}_{side}") for c in frame.columns))
 
 
-def _candidates(earlier: DataFrame, later: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``(rank_a, rank_b)`` of sets that share a word of ``earlier`` and ``later``, ``a`` first, and may be similar enough.
+def _place(rank: str) -> Column:
+    """Where a set stands in the order of first lines: the rank of one that is known to be a repeat is given as its complement, below 0."""
+    return F.when(F.col(rank) < 0, F.bitwise_not(rank)).otherwise(F.col(rank))
 
-    The rank of a set that is known to be a repeat is given as its complement, below 0. Such a set is never ``b``.
-    """
+
+def _sharing(one: DataFrame, other: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of a set ``a`` of ``one`` and ``b`` of ``other`` that share a word and may be similar enough."""
     total = F.col("size_a") + F.col("size_b")
     near_in_size = 100 * F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
     shared_at_most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
     differ_at_most = (100 - similarity) * total
     possible = ((100 + similarity) * shared_at_most >= similarity * total) & ((100 + similarity) * _bits_apart() <= differ_at_most)
     possible = possible & ((100 + similarity) * _quarter_bits_apart() <= differ_at_most)
-    pairs = _sided(later, "b", "word").join(_sided(earlier, "a", "word"), "word")
-    rank_a = F.when(F.col("rank_a") < 0, F.bitwise_not("rank_a")).otherwise(F.col("rank_a"))
+    return _sided(other, "b", "word").join(_sided(one, "a", "word"), "word").where(near_in_size & possible)
+
+
+def _candidates(earlier: DataFrame, later: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``(rank_a, rank_b)`` of :func:`_sharing` with ``a`` first. A set that is known to be a repeat is never ``b``."""
     # Without ``greatest``, Spark would look for missing ranks on one side only and could not reuse the other side's shuffle.
-    return pairs.where((rank_a < F.greatest("rank_b", F.lit(-1))) & near_in_size & possible).select(rank_a.alias("rank_a"), "rank_b").distinct()
+    pairs = _sharing(earlier, later, similarity).where(_place("rank_a") < F.greatest("rank_b", F.lit(-1)))
+    return pairs.select(_place("rank_a").alias("rank_a"), "rank_b")
+
 
+def _all_candidates(tokens: DataFrame, similarity: int) -> DataFrame:
+    """All pairs ``(rank_a, rank_b)`` of sets that may be similar enough, by the words of their prefixes.
 
-def _confirmed(work: Workspace, texts: DataFrame, frequencies: Column, firsts: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
-    """``(rank)``: every ``b`` of the pairs whose full set is similar enough to that of an earlier ``a``."""
+    The first word that two similar sets share stands among the very first of the
+    smaller set, since the larger one has room for fewer words of its own. So the
+    later and more frequent words of a prefix are never compared with each other.
+    """
+    very_first = (100 + similarity) * F.col("at") <= (100 - similarity) * F.col("size")
+    first, rest = tokens.where(very_first), tokens.where(~very_first)
+    a, b = _place("rank_a"), _place("rank_b")
+    mixed = _sharing(first, rest, similarity).where((a < F.col("rank_b")) | (b < F.col("rank_a")))
+    mixed = mixed.select(F.least(a, b).alias("rank_a"), F.greatest(a, b).alias("rank_b"))
+    return _candidates(first, first, similarity).union(mixed).distinct()
+
+
+def _full_sets(work: Workspace, texts: DataFrame, frequencies: Column, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(rank, doc_id, line, words, size)`` and fine sketches of every set in the pairs, written."""
     wanted = firsts.join(pairs.select(F.explode(F.array("rank_a", "rank_b")).alias("rank")).distinct(), "rank", "left_semi")
     wanted = work.keep(wanted.select("rank", "set", "first.doc_id", "first.line"))
     holders = texts.join(sent_if_small(work.keep(wanted.select("doc_id").distinct())), "doc_id", "left_semi")
     # Lines are chosen by number before their words are taken. Rows that share an id may differ in that line, so the set decides.
     lines = _split_lines(holders).join(sent_if_small(wanted), ["doc_id", "line"])
     sets = lines.withColumn("levels", frequencies).withColumn("words", _words(F.col("levels"))).where(F.xxhash64("words") == F.col("set"))
-    sets = work.keep(sets.select("rank", "doc_id", "line", "words", F.size("words").alias("size"), *_fine_parities("words")).dropDuplicates(["rank"]))
+    full = work.keep(sets.select("rank", "doc_id", "line", "words", F.size("words").alias("size"), *_fine_parities("words")).dropDuplicates(["rank"]))
+    work.drop(wanted)
+    return full
+
 
+def _confirmed(work: Workspace, pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """``(rank)``: every ``b`` of the pairs whose full set is similar enough to that of an earlier ``a``, written."""
     sketches = sent_if_small(sets.drop("words"))
     total = F.col("size_a") + F.col("size_b")
     likely = pairs.join(_sided(sketches, "a"), "rank_a").join(_sided(sketches, "b"), "rank_b")
@@ -150,10 +175,7 @@ def _confirmed(work: Workspace, texts: DataFrame, frequencies: Column, firsts: D
     both = likely.join(_sided(words, "a"), "rank_a").join(_sided(words, "b"), "rank_b")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     alike = 100 * shared >= similarity * (F.size("words_a") + F.size("words_b") - shared)
-    found = work.keep(both.where(alike).select(F.col("rank_b").alias("rank")).distinct())
-    for table in (pairs, wanted, sets):
-        work.drop(table)
-    return found
+    return work.keep(both.where(alike).select(F.col("rank_b").alias("rank")).distinct())
 
 
 def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -185,16 +207,25 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     firsts = work.keep(firsts.orderBy("first").withColumn("rank", F.monotonically_increasing_id()))
 
     tokens = lambda sets, words: sets.select("rank", *FACTS, F.posexplode(words).alias("at", "word"))
-    spread = tokens(firsts, F.col("prefix")).where(F.col("at") % F.ceil((F.col("size") * (100 - similarity) / 100 + 1) / SPREAD) == 0)
+    spread = tokens(firsts, F.col("prefix")).where(F.col("at") % F.ceil((F.col("size") * (100 - similarity) / 100 + 1) / SPREAD) == 0).repartition("word")
     # Lines with a word are dealt to a few groups, and the earliest of each group leads.
     leaders = spread.groupBy("word", F.pmod("rank", F.lit(LEADERS)).alias("group")).agg(*(F.min_by(c, "rank").alias(c) for c in (*FACTS, "at")), F.min("rank").alias("rank")).drop("group")
-    settled = _confirmed(work, texts, frequencies, firsts, work.keep(_candidates(leaders, spread, similarity)), similarity)
+    pairs = work.keep(_candidates(leaders, spread, similarity).distinct())
+    sets = _full_sets(work, texts, frequencies, firsts, pairs)
+    settled = _confirmed(work, pairs, sets, similarity)
+    for table in (pairs, sets):
+        work.drop(table)
     marked = firsts.join(sent_if_small(settled.withColumn("settled", F.lit(True))), "rank", "left")
     marked = marked.withColumn("rank", F.when(F.col("settled"), F.bitwise_not("rank")).otherwise(F.col("rank")))
-    # Both sides of this join are the same rows, so Spark shuffles them once.
-    all_tokens = tokens(marked, F.col("prefix"))
-    pairs = work.keep(_candidates(all_tokens, all_tokens, similarity))
-    settled = settled.union(_confirmed(work, texts, frequencies, firsts, pairs, similarity)).withColumn("settled", F.lit(True))
+    pairs = work.keep(_all_candidates(tokens(marked, F.col("prefix")), similarity))
+    sets = _full_sets(work, texts, frequencies, firsts, pairs)
+    # A few pairs of each line settle most lines that have many; only the others need all of theirs.
+    few = pairs.groupBy("rank_b", F.pmod("rank_a", F.lit(LEADERS)).alias("group")).agg(F.min("rank_a").alias("rank_a")).drop("group")
+    soon = _confirmed(work, few, sets, similarity)
+    late = _confirmed(work, pairs.join(sent_if_small(soon).withColumnRenamed("rank", "rank_b"), "rank_b", "left_anti"), sets, similarity)
+    settled = settled.union(soon).union(late).withColumn("settled", F.lit(True))
+    for table in (pairs, sets):
+        work.drop(table)
 
     repeated = firsts.select("rank", "set", "first", "n").join(settled, "rank", "left").where("settled or n > 1").drop("rank")
     repeats = known.select("set", "doc_id", "line").join(repeated, "set").where(F.col("settled").isNotNull() | (place > F.col("first")))

@@ -1,10 +1,12 @@
 """Deduplication operators against plain versions that compare everything with everything."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm import line_dedup, near_dedup, passage_dedup, suffix_dedup
@@ -146,6 +148,26 @@ def test_large_group_of_line_variants(spark):
     assert sorted(r.doc_id for r in line_dedup.count_repeated_lines(frame).collect()) == expected
 
 
+def test_lines_with_many_candidates_need_few_of_them(spark, monkeypatch):
+    pick, rare, common = random.Random(1), [f"rare{i}" for i in range(24)], [f"common{i}" for i in range(120)]
+    # The earliest lines that hold a rare word resemble none of the variants that follow.
+    others = [{*pick.sample(rare, 12), *pick.sample(common, 30)} for _ in range(600)]
+    variants = [{*pick.sample(rare, 23), f"own{i}"} for i in range(300)]
+    sets = [*others, *variants]
+    expected = [i for i, a in enumerate(sets) if any(100 * len(a & b) >= 75 * len(a | b) for b in sets[:i])]
+    compared, confirmed = [], line_dedup._confirmed
+
+    def count_pairs(*args):
+        compared.extend(a.count() for a in args if isinstance(a, DataFrame) and set(a.columns) == {"rank_a", "rank_b"})
+        return confirmed(*args)
+
+    monkeypatch.setattr(line_dedup, "_confirmed", count_pairs)
+    copies = (len(sets), "\n".join([" ".join(common)] * 4000))
+    frame = spark.createDataFrame([*((i, " ".join(sorted(a))) for i, a in enumerate(sets)), copies], SCHEMA)
+    assert sorted(r.doc_id for r in line_dedup.count_repeated_lines(frame).collect()) == [*expected, len(sets)]
+    assert sum(compared) < 20 * len(variants), compared
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (suffix_dedup.byte_digests, passage_dedup.passage_digests, near_dedup.near_duplicates, line_dedup.count_repeated_lines):
